@@ -32,7 +32,7 @@ from tallyspark.options import CurateOptions
 from tallyspark.plans.curate import curate
 from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
 from tallyspark.session import job_dir
-from tallyspark.sources import publish
+from tallyspark.sources import publish, workbooks
 from tallyspark.sources.tables import (
     FEED_SCHEMA,
     conform,
@@ -505,3 +505,27 @@ def publish_curated_partitioned(
     return stored.groupBy("year", "month").agg(
         F.count("*").cast("bigint").alias("rows"), reports.revenue_total().alias("revenue")
     ).orderBy("year", "month")
+
+
+# --- branch workbooks -------------------------------------------------------
+
+
+def uploads(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.read_uploads(spark, f"{root}/branch_workbooks.parquet")
+
+
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of the latest upload of each branch workbook."""
+    return workbooks.ingest_workbooks(uploads(spark, root))
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Header cells of each workbook's data sheet, normalised and checked."""
+    return workbooks.workbook_headers(uploads(spark, root))
+
+
+def curate_branch_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Curate workbook transactions with the feed rules; the first record of
+    an id is the earliest by upload time, file name and row number."""
+    rows = workbooks.as_feed(workbooks.decode_workbooks(uploads(spark, root)))
+    return curate(rows, catalogue(spark, root))
