@@ -14,7 +14,9 @@ from tallyspark.functions.numeric import round_half_even
 from tallyspark.operators.reports import percent_of
 from tallyspark.schema import TOTAL_TYPE
 
-_ZERO = F.lit(0).cast(TOTAL_TYPE)
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(TOTAL_TYPE)
 
 KPI_LABELS = (
     "Total Revenue",
@@ -53,7 +55,7 @@ def kpi_measures(curated: DataFrame) -> DataFrame:
     )
     # Top product: the largest name revenue, then the smallest name; rows
     # with a NULL name take no part.
-    name_rev = F.coalesce(F.col("rev"), _ZERO)
+    name_rev = F.coalesce(F.col("rev"), _zero())
     named = F.col("product_name").isNotNull()
     candidate = F.when(
         named, F.struct(F.col("product_name").alias("name"), name_rev.alias("rev"))
@@ -62,14 +64,14 @@ def kpi_measures(curated: DataFrame) -> DataFrame:
         named, F.struct((-name_rev).alias("neg"), F.col("product_name").alias("name"))
     )
     g = per_name.agg(
-        F.coalesce(F.sum("rev"), _ZERO).cast(TOTAL_TYPE).alias("total_revenue"),
+        F.coalesce(F.sum("rev"), _zero()).cast(TOTAL_TYPE).alias("total_revenue"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         F.sum("rev_rows").alias("rev_rows"),
         F.coalesce(F.sum("units").cast("bigint"), F.lit(0).cast("bigint")).alias("total_units"),
         F.sum("disc").alias("disc"),
         F.sum("disc_value").alias("disc_value"),
-        F.coalesce(F.sum("online"), _ZERO).cast(TOTAL_TYPE).alias("online_revenue"),
-        F.coalesce(F.sum("offline"), _ZERO).cast(TOTAL_TYPE).alias("offline_revenue"),
+        F.coalesce(F.sum("online"), _zero()).cast(TOTAL_TYPE).alias("online_revenue"),
+        F.coalesce(F.sum("offline"), _zero()).cast(TOTAL_TYPE).alias("offline_revenue"),
         F.min_by(candidate, rank_key).alias("top"),
     )
     total_d = F.col("total_revenue")

@@ -46,6 +46,7 @@ from tallyspark.operators.enrich import (
     prepare_dimension,
 )
 from tallyspark.options import CurateOptions
+from tallyspark.schema import CURATED_COLUMNS
 
 
 def reference_side(catalogue: DataFrame, options: CurateOptions) -> DataFrame:
@@ -55,6 +56,32 @@ def reference_side(catalogue: DataFrame, options: CurateOptions) -> DataFrame:
     return catalogue_rows(catalogue)
 
 
+def annotate_winners(
+    winners: DataFrame, catalogue: DataFrame, options: CurateOptions = CurateOptions()
+) -> DataFrame:
+    """Steps 2 to 8 on rows that are already one per transaction id, keeping
+    every row: ``passed`` tells whether it survives the key, date and
+    quantity checks.  Keeps ``record_no`` beside the curated columns."""
+    keys_ok = (
+        F.col("transaction_id").isNotNull()
+        & F.col("customer_id").isNotNull()
+        & F.col("product_id").isNotNull()
+    )
+    flagged = winners.withColumn("_keys_ok", keys_ok)
+    joined = join_dimension(flagged, reference_side(catalogue, options), options)
+    cleaned = fill_defaults(fill_from_lookup(joined))
+    cleaned = standardize_text(cleaned, options=options)
+    cleaned = parse_dates(cleaned, options=options)
+    passed = (
+        F.col("_keys_ok")
+        & F.col("transaction_date").isNotNull()
+        & (F.col("quantity") > 0)
+    )
+    enriched = backfill_attributes(cleaned.withColumn("passed", passed), options)
+    out = add_calendar_columns(add_revenue(mask_pii(enriched)))
+    return select_curated(out, (*CURATED_COLUMNS, "record_no", "passed"))
+
+
 def curate_winners(
     winners: DataFrame, catalogue: DataFrame, options: CurateOptions = CurateOptions()
 ) -> DataFrame:

@@ -529,3 +529,44 @@ def curate_branch_uploads(spark: SparkSession, root: str) -> DataFrame:
     an id is the earliest by upload time, file name and row number."""
     rows = workbooks.as_feed(workbooks.decode_workbooks(uploads(spark, root)))
     return curate(rows, catalogue(spark, root))
+
+
+# --- streaming --------------------------------------------------------------
+
+FEED_FILES = (("retail_feed1.parquet", "retail_data1"), ("retail_feed2.parquet", "retail_data2"))
+
+
+def stream_curate_transactions(
+    spark: SparkSession, root: str, out_root: str | None = None
+) -> DataFrame:
+    """Curate both feeds as file streams; the curated table when the files
+    available now are processed (a rerun resumes from the checkpoint)."""
+    from tallyspark.streaming.feeds import curate_stream
+
+    target = out_root or output_root(spark, "stream_curate", root)
+    store = curate_stream(spark, root, FEED_FILES, catalogue(spark, root), target)
+    return store.curated(stacked_feeds(spark, root))
+
+
+def stream_monthly_revenue(
+    spark: SparkSession, root: str, out_root: str | None = None
+) -> DataFrame:
+    """Monthly revenue and orders kept current from the feed streams."""
+    from tallyspark.streaming.feeds import curate_stream
+
+    target = out_root or output_root(spark, "stream_monthly", root)
+    store = curate_stream(
+        spark, root, FEED_FILES, catalogue(spark, root), target, track_monthly=True
+    )
+    return store.monthly()
+
+
+def stream_ingest_workbooks(
+    spark: SparkSession, root: str, out_root: str | None = None
+) -> DataFrame:
+    """Decode workbook uploads as a stream; the loaded rows afterwards."""
+    from tallyspark.streaming.workbooks import ingest_stream
+
+    target = out_root or output_root(spark, "stream_workbooks", root)
+    store = ingest_stream(spark, root, "branch_workbooks.parquet", target)
+    return store.loaded(uploads(spark, root))
