@@ -1,8 +1,9 @@
 """Strict day-first date parsing into ``timestamp_ntz``.
 
-Each accepted layout is a whole-text pattern; the matched parts build the
-timestamp with ``try_make_timestamp_ntz``, which turns impossible dates such
-as 31/02/2024 into NULL instead of rolling them over.  No time zone is used.
+Each accepted layout is a whole-text pattern; the parts of a matching text
+build the timestamp with ``try_make_timestamp_ntz``, which turns impossible
+dates such as 31/02/2024 into NULL instead of rolling them over.  No time
+zone is involved at any step.
 """
 
 from __future__ import annotations
@@ -20,41 +21,45 @@ MONTH_ABBREVIATIONS = (
     "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
 )
 
-_TIME = "(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))"
-_MONTH_NAME = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
+_TIME = "(?: [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
+_MONTH_NAME = "(?:" + "|".join(MONTH_ABBREVIATIONS) + ")"
 
-# layout -> (pattern of the date part, group numbers of year, month, day)
+# layout -> (whole-text pattern of the date part, characters separating the
+# parts, positions of year, month and day among the parts)
 LAYOUTS = {
-    "d/M/yyyy": ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", (3, 2, 1)),
-    "d-M-yyyy": ("([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})", (3, 2, 1)),
-    "yyyy-M-d": ("([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", (1, 2, 3)),
-    "d MMM yyyy": ("([0-9]{1,2}) " + _MONTH_NAME + " ([0-9]{4})", (3, 2, 1)),
-    "M/d/yyyy": ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", (3, 1, 2)),
-    "d/M/yy": ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", (3, 2, 1)),
+    "d/M/yyyy": ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "[/ :]", (2, 1, 0)),
+    "d-M-yyyy": ("[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", "[- :]", (2, 1, 0)),
+    "yyyy-M-d": ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "[- :]", (0, 1, 2)),
+    "d MMM yyyy": ("[0-9]{1,2} " + _MONTH_NAME + " [0-9]{4}", "[ :]", (2, 1, 0)),
+    "M/d/yyyy": ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "[/ :]", (2, 0, 1)),
+    "d/M/yy": ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", "[/ :]", (2, 1, 0)),
 }
 
 
 def _layout_value(text: Column, layout: str, with_time: bool) -> Column:
-    date_part, (yg, mg, dg) = LAYOUTS[layout]
+    """The timestamp of ``text`` in one layout, or NULL.
+
+    A whole-text pattern decides whether the layout applies; the parts are
+    then cut with one ``split``, and ``try_make_timestamp_ntz`` rejects
+    impossible dates and times."""
+    date_part, separators, (yi, mi, di) = LAYOUTS[layout]
     pattern = "^" + date_part + (_TIME + "?" if with_time else "") + "$"
+    parts = F.split(text, separators)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+        return F.get(parts, i)
 
-    year = part(yg).cast("int")
+    year = part(yi).try_cast("int")
     if layout.endswith("/yy"):
         year = year + F.lit(2000)
     if "MMM" in layout:
-        month = F.array_position(
-            F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), part(mg)
-        ).cast("int")
+        names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+        month = F.array_position(names, part(mi)).cast("int")
     else:
-        month = part(mg).cast("int")
-    day = part(dg).cast("int")
+        month = part(mi).try_cast("int")
+    day = part(di).try_cast("int")
     if with_time:
-        hour = F.coalesce(F.nullif(part(4), F.lit("")).cast("int"), F.lit(0))
-        minute = F.coalesce(F.nullif(part(5), F.lit("")).cast("int"), F.lit(0))
-        second = F.coalesce(F.nullif(part(6), F.lit("")).cast("int"), F.lit(0))
+        hour, minute, second = (F.coalesce(part(i).try_cast("int"), F.lit(0)) for i in (3, 4, 5))
     else:
         hour = minute = second = F.lit(0)
     value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)

@@ -7,29 +7,43 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: Unicode spaces, tabs, line
 # breaks and the information separators 0x1C to 0x1F.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class.
 WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-_EDGE_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-# Zero-width split points in front of every letter that follows a non-letter.
-_WORD_START = "(?<=\\P{L})(?=\\p{L})"
+# A letter that follows a character that is neither a letter nor a space:
+# the only place where Spark's initcap (words split at spaces) and title
+# case (words split at any non-letter) disagree.
+_INNER_WORD_START = "[^\\p{L} ]\\p{L}"
+_BEFORE_LETTER = "(\\P{L})(?=\\p{L})"
+_INSERTED_SPACE = "(?<=\\P{L}) (?=\\p{L})"
 
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space; inner spacing is kept."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter and
     lower-case all other letters ('t-shirt' -> 'T-Shirt', '4k tv' -> '4K Tv').
 
-    The text is split in front of each such letter, so every piece starts
-    with its only word; ``initcap`` then capitalises the piece.
+    ``initcap`` starts words only after spaces.  Where a letter follows any
+    other non-letter, a space is inserted in front of every letter that
+    follows a non-letter, ``initcap`` runs, and the inserted spaces are
+    removed again: after the insertion every space followed by a letter is an
+    inserted one, so the removal is exact.
     """
-    return F.array_join(F.transform(F.split(c, _WORD_START), F.initcap), "")
+    spaced = F.regexp_replace(c, _BEFORE_LETTER, "$1 ")
+    slow = F.regexp_replace(F.initcap(spaced), _INSERTED_SPACE, "")
+    return F.when(c.rlike(_INNER_WORD_START), slow).otherwise(F.initcap(c))
 
 
 def standardize(c: Column) -> Column:

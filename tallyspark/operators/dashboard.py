@@ -45,9 +45,7 @@ def product_performance(
     total = curated.agg(F.sum("revenue")).scalar()
     top = g.orderBy(F.col("revenue").desc(), "product_id").limit(n)
     names = broadcast_if_small(
-        dim.select("product_id", standardize(F.col("product_name_ref")).alias("product_name")),
-        5_000_000,
-    )
+        dim.select("product_id", standardize(F.col("product_name_ref")).alias("product_name")))
     ranked = top.join(names, "product_id", "left").withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.col("revenue").desc(), "product_id")).cast("int"),
@@ -87,8 +85,7 @@ def revenue_by_region(curated: DataFrame, city_regions: DataFrame) -> DataFrame:
         revenue_total().alias("revenue"), F.count("*").alias("orders")
     )
     regions = broadcast_if_small(
-        city_regions.select(standardize(F.col("city")).alias("city"), "region"), 5_000_000
-    )
+        city_regions.select(standardize(F.col("city")).alias("city"), "region"))
     mapped = per_city.join(regions, "city", "left")
     g = mapped.groupBy("region").agg(
         revenue_total().alias("revenue"), F.sum("orders").cast("bigint").alias("orders")

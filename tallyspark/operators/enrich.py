@@ -88,7 +88,7 @@ def unmatched_products(curated: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     An anti join against the catalogue's distinct ids (broadcast when small);
     nothing is removed from the curated table."""
-    ids = broadcast_if_small(catalogue.select("product_id").distinct(), 5_000_000)
+    ids = broadcast_if_small(catalogue.select("product_id").distinct())
     orphans = curated.join(ids, "product_id", "left_anti")
     return (
         orphans.groupBy("product_id")
@@ -103,7 +103,7 @@ def unmatched_products(curated: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def add_standard_price(curated: DataFrame, dim: DataFrame) -> DataFrame:
     """Catalogue list price beside the charged price, and their difference."""
-    side = broadcast_if_small(dim.select("product_id", "standard_price"), 5_000_000)
+    side = broadcast_if_small(dim.select("product_id", "standard_price"))
     out = curated.join(side, "product_id", "left")
     return out.withColumn("price_gap", F.col("price") - F.col("standard_price"))
 
@@ -116,9 +116,7 @@ def reconcile_attributes(curated: DataFrame, dim: DataFrame) -> DataFrame:
             "product_id",
             standardize(F.col("product_name_ref")).alias("_name_ref"),
             standardize(F.col("category_ref")).alias("_cat_ref"),
-        ),
-        5_000_000,
-    )
+        ))
     out = curated.join(side, "product_id", "left")
     name_changed = F.col("_name_ref").isNotNull() & ~F.col("_name_ref").eqNullSafe(
         F.col("product_name")

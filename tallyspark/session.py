@@ -37,13 +37,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyspark/{name}/run-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count runs on the (small) side itself.  Beyond the limit the frame is
-    returned unchanged and Spark plans a shuffle join, which adaptive execution
-    may still turn into a broadcast from runtime sizes.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The small side of a join, left to Spark's size-checked join choice.
+
+    Spark broadcasts a side whose estimated size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution,
+    re-checks the real size at runtime; beyond it the join is a shuffle
+    (sort-merge) join.  With ``max_rows`` the side is counted first and
+    hinted for broadcast only when it holds at most that many rows - use it
+    where the estimate is unreliable, at the cost of one extra job.
     """
+    if max_rows is None:
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
