@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.schema import FEED_COLUMNS
+from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES
 
 ORDER_COLUMNS = ("source", "record_no")
 
@@ -88,6 +88,7 @@ def conflicting_versions(
     stacked: DataFrame,
     key: str = "transaction_id",
     data_columns: Sequence[str] = FEED_COLUMNS,
+    sources: Sequence[str] = FEED_SOURCES,
 ) -> DataFrame:
     """Keys recorded more than once with differing content.
 
@@ -96,16 +97,25 @@ def conflicting_versions(
     data columns that take more than one value (NULL counted as a value, in
     ``data_columns`` order) and the row that keep-first keeps.
 
-    Identical rows are first combined per (value set, source) with map-side
-    aggregation; the per-key pass then needs no collected lists.  A column
-    differs when its minimum and maximum differ, or when some rows have a
-    value and others NULL.
+    Identical rows are first combined per value set with map-side
+    aggregation; the per-key pass then needs no distinct aggregates or
+    collected lists.  A column differs when its minimum and maximum differ,
+    or when some value sets have a value and others NULL.  Sources are
+    counted through a bit mask over the ``sources`` list.
     """
     others = [c for c in data_columns if c != key]
+    bit = F.coalesce(
+        *[F.when(F.col("source") == s, F.lit(1 << i)) for i, s in enumerate(sources)],
+        F.lit(0),
+    ).cast("bigint")
     sets = (
         stacked.filter(F.col(key).isNotNull())
-        .groupBy(*data_columns, "source")
-        .agg(F.count("*").alias("_n"), F.min("record_no").alias("_rn"))
+        .groupBy(*data_columns)
+        .agg(
+            F.count("*").alias("_n"),
+            F.min(F.struct("source", "record_no")).alias("_first"),
+            F.bit_or(bit).alias("_mask"),
+        )
     )
 
     def differs(c: str) -> Column:
@@ -116,11 +126,9 @@ def conflicting_versions(
 
     agg = sets.groupBy(key).agg(
         F.sum("_n").alias("records"),
-        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in others])).alias(
-            "versions"
-        ),
-        F.count_distinct("source").alias("sources"),
-        F.min(F.struct(F.col("source"), F.col("_rn"))).alias("_kept"),
+        F.count("*").alias("versions"),
+        F.bit_or("_mask").alias("_mask"),
+        F.min("_first").alias("_kept"),
         *[differs(c) for c in others],
     )
     differing = F.filter(
@@ -131,8 +139,8 @@ def conflicting_versions(
         F.col(key),
         F.col("records").cast("bigint"),
         F.col("versions").cast("bigint"),
-        F.col("sources").cast("int"),
+        F.bit_count("_mask").cast("int").alias("sources"),
         differing.alias("differing_columns"),
         F.col("_kept.source").alias("kept_source"),
-        F.col("_kept._rn").alias("kept_record_no"),
+        F.col("_kept.record_no").alias("kept_record_no"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import exact_sum, round_half_even
 from tallyspark.schema import TOTAL_TYPE
+from tallyspark.session import shared_dir
 
 
 def revenue_total(col: str = "revenue") -> Column:
@@ -112,26 +113,25 @@ def revenue_by_quarter(curated: DataFrame) -> DataFrame:
     return sort_report(grouped_measures(curated, ["year", "quarter"]), None, ["year", "quarter"])
 
 
-def discover_categories(curated: DataFrame, limit: int = 10_000) -> list[str]:
-    """Distinct non-NULL categories, ascending, for the matrix columns."""
-    values = (
-        curated.select("category").where(F.col("category").isNotNull()).distinct()
-        .orderBy("category").limit(limit + 1).collect()
-    )
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} categories; pass the list explicitly")
-    return [r[0] for r in values]
-
-
 def city_category_matrix(
     curated: DataFrame, categories: Sequence[str] | None = None
 ) -> DataFrame:
     """Revenue per city (rows) and category (columns, ascending); an empty
-    cell is 0.  Pass ``categories`` when known to save the discovery scan;
-    rows whose category is outside the list are not in any cell."""
-    cats = sorted(categories) if categories is not None else discover_categories(curated)
+    cell is 0.  Rows whose category is outside ``categories`` (or NULL) are in
+    no cell.
+
+    Revenue is first summed per (city, category).  Without a category list
+    that small result is checkpointed, the categories are read from it and
+    the pivot runs on it, so the curated input is scanned once."""
+    cells = curated.groupBy("city", "category").agg(F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"))
+    if categories is None:
+        shared_dir(curated.sparkSession)
+        cells = cells.checkpoint(eager=True)
+        found = cells.where(F.col("category").isNotNull()).select("category").distinct()
+        categories = [r[0] for r in found.collect()]
+    cats = sorted(categories)
     pivoted = (
-        curated.where(F.col("category").isin(cats))
+        cells.where(F.col("category").isin(cats))
         .groupBy("city")
         .pivot("category", cats)
         .agg(F.sum("revenue").cast(TOTAL_TYPE))
