@@ -78,20 +78,34 @@ def channel_analysis(curated: DataFrame) -> DataFrame:
     return sort_report(g, None, ["purchase_location"])
 
 
-def revenue_by_region(curated: DataFrame, city_regions: DataFrame) -> DataFrame:
-    """Revenue per sales region.  Revenue is first aggregated per city, so
-    only the small per-city result is joined to the city map."""
+def _revenue_by_city_attribute(
+    curated: DataFrame, city_regions: DataFrame, attribute: str
+) -> DataFrame:
+    """Revenue, orders and share per value of a city-map attribute.  Revenue
+    is first aggregated per city, so only the small per-city result is joined
+    to the city map; unmatched and NULL cities form the NULL group."""
     per_city = curated.groupBy("city").agg(
         revenue_total().alias("revenue"), F.count("*").alias("orders")
     )
-    regions = broadcast_if_small(
-        city_regions.select(standardize(F.col("city")).alias("city"), "region"))
-    mapped = per_city.join(regions, "city", "left")
-    g = mapped.groupBy("region").agg(
+    cities = broadcast_if_small(
+        city_regions.select(standardize(F.col("city")).alias("city"), attribute)
+    )
+    mapped = per_city.join(cities, "city", "left")
+    g = mapped.groupBy(attribute).agg(
         revenue_total().alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
     )
     g = share_of_total(g, "revenue", "revenue_pct")
-    return sort_report(g, "revenue", ["region"])
+    return sort_report(g, "revenue", [attribute])
+
+
+def revenue_by_region(curated: DataFrame, city_regions: DataFrame) -> DataFrame:
+    """Revenue, orders and revenue share per sales region."""
+    return _revenue_by_city_attribute(curated, city_regions, "region")
+
+
+def revenue_by_state(curated: DataFrame, city_regions: DataFrame) -> DataFrame:
+    """Revenue, orders and revenue share per state."""
+    return _revenue_by_city_attribute(curated, city_regions, "state")
 
 
 def category_by_city(curated: DataFrame) -> DataFrame:

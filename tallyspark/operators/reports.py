@@ -141,3 +141,16 @@ def city_category_matrix(
         *[F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(TOTAL_TYPE)).alias(c) for c in cats],
     )
     return filled.orderBy(F.col("city").asc_nulls_last())
+
+
+def revenue_stats(curated: DataFrame) -> DataFrame:
+    """Total, smallest, largest and mean row revenue (non-NULL revenue only)."""
+    return curated.agg(
+        revenue_total().alias("total_revenue"),
+        F.min("revenue").alias("min_revenue"),
+        F.max("revenue").alias("max_revenue"),
+        F.try_divide(F.sum("revenue").cast("double"), F.count("revenue").cast("double")).alias(
+            "mean_revenue"
+        ),
+        F.count("revenue").cast("bigint").alias("revenue_rows"),
+    )

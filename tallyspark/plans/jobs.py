@@ -359,16 +359,7 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_stats(spark: SparkSession, root: str) -> DataFrame:
     """Total, smallest, largest and mean row revenue."""
-    cur = curated_frame(spark, root)
-    return cur.agg(
-        reports.revenue_total().alias("total_revenue"),
-        F.min("revenue").alias("min_revenue"),
-        F.max("revenue").alias("max_revenue"),
-        F.try_divide(F.sum("revenue").cast("double"), F.count("revenue").cast("double")).alias(
-            "mean_revenue"
-        ),
-        F.count("revenue").cast("bigint").alias("revenue_rows"),
-    )
+    return reports.revenue_stats(curated_frame(spark, root))
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -424,6 +415,11 @@ def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.revenue_by_region(curated_frame(spark, root), regions)
 
 
+def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
+    regions = load_city_regions(spark, f"{root}/city_regions.parquet")
+    return dashboard.revenue_by_state(curated_frame(spark, root), regions)
+
+
 def category_by_city(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.category_by_city(curated_frame(spark, root))
 

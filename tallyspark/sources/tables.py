@@ -100,13 +100,18 @@ def read_declared(
     return conform(_raw_reader(spark, path, fmt), schema, required)
 
 
+def tag_source(df: DataFrame, source: str) -> DataFrame:
+    """Add the constant lineage column ``source`` in front of the columns."""
+    return df.select(F.lit(source).alias("source"), *df.columns)
+
+
 def load_feed(
     spark: SparkSession, path: str, source: str, fmt: str = "parquet"
 ) -> DataFrame:
     """One feed tagged with its source name: ``source, record_no`` then the
     sixteen feed columns."""
     feed = read_declared(spark, path, FEED_SCHEMA, REQUIRED_FEED_COLUMNS, fmt)
-    return feed.select(F.lit(source).alias("source"), "record_no", *FEED_COLUMNS)
+    return tag_source(feed.select("record_no", *FEED_COLUMNS), source)
 
 
 def stack_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
