@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import standardize
-from tallyspark.operators.kpis import kpi_measures
+from tallyspark.functions.numeric import round_half_even
 from tallyspark.operators.reports import (
     grouped_measures,
     percent_of,
@@ -16,19 +16,27 @@ from tallyspark.operators.reports import (
     sort_report,
     units_total,
 )
-from tallyspark.session import broadcast_if_small
+from tallyspark.session import broadcast_if_small, shared_dir
 from tallyspark.schema import REVENUE_TYPE
 
 
 def executive_overview(curated: DataFrame) -> DataFrame:
-    """Total revenue, orders, distinct customers and average order value."""
-    m = kpi_measures(curated).select("total_revenue", "total_orders", "average_order_value")
-    customers = curated.agg(F.count_distinct("customer_id").alias("total_customers"))
-    return m.select(
+    """Total revenue, orders, distinct customers and average order value, in
+    one aggregation over the curated rows."""
+    a = curated.agg(
+        revenue_total().alias("total_revenue"),
+        F.count("*").cast("bigint").alias("total_orders"),
+        F.count_distinct("customer_id").cast("bigint").alias("total_customers"),
+        F.count("revenue").alias("_rev_rows"),
+    )
+    aov = F.try_divide(
+        F.col("total_revenue").cast("double"), F.nullif(F.col("_rev_rows"), F.lit(0)).cast("double")
+    )
+    return a.select(
         "total_revenue",
         "total_orders",
-        customers.scalar().cast("bigint").alias("total_customers"),
-        "average_order_value",
+        "total_customers",
+        round_half_even(aov, 2).alias("average_order_value"),
     )
 
 
@@ -36,16 +44,21 @@ def product_performance(
     curated: DataFrame, dim: DataFrame, n: int = 10
 ) -> DataFrame:
     """The ``n`` products with the highest revenue (ties by id), with units,
-    orders and share of total revenue; the name is the catalogue's."""
+    orders and share of total revenue; the name is the catalogue's.
+
+    The per-product aggregate is checkpointed once; the top ``n`` and the
+    grand total are both read from it."""
+    shared_dir(curated.sparkSession)
     g = curated.groupBy("product_id").agg(
         revenue_total().alias("revenue"),
         F.count("*").alias("orders"),
         units_total().alias("units_sold"),
-    )
-    total = curated.agg(F.sum("revenue")).scalar()
+    ).checkpoint(eager=True)
+    total = g.agg(F.sum("revenue")).scalar()
     top = g.orderBy(F.col("revenue").desc(), "product_id").limit(n)
     names = broadcast_if_small(
-        dim.select("product_id", standardize(F.col("product_name_ref")).alias("product_name")))
+        dim.select("product_id", standardize(F.col("product_name_ref")).alias("product_name"))
+    )
     ranked = top.join(names, "product_id", "left").withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.col("revenue").desc(), "product_id")).cast("int"),

@@ -49,15 +49,12 @@ def percent_of(part: Column, whole: Column, places: int = 2) -> Column:
 def share_of_total(
     df: DataFrame, col: str, out: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``out``: each row's percentage of the column's total.
-
-    With ``within`` the total is per group of those columns (a window over
-    the already aggregated rows); without it, the grand total is an
-    uncorrelated scalar subquery, computed once and shipped as a value."""
-    if within:
-        whole = F.sum(col).over(Window.partitionBy(*within))
-    else:
-        whole = df.agg(F.sum(col)).scalar()
+    """Add ``out``: each row's percentage of the column's total, over all rows
+    or per group of ``within``.
+
+    Meant for already aggregated rows (one per report group): the total is a
+    window over them, so the input is not aggregated a second time."""
+    whole = F.sum(col).over(Window.partitionBy(*within))
     return df.withColumn(out, percent_of(F.col(col), whole))
 
 

@@ -107,6 +107,10 @@ def curate(
 
     NULL transaction ids are removed before the keep-first shuffle: they all
     collapse into one row that the key check drops anyway, and leaving them
-    out keeps that group from landing on a single task."""
-    winners = keep_first_by_key(stacked.filter(F.col("transaction_id").isNotNull()))
+    out keeps that group from landing on a single task.  Dates are parsed
+    before the shuffle too (parsing is row-wise, so the result is the same):
+    the date filter after keep-first then reads a column instead of having
+    the parse pushed into it and evaluated a second time."""
+    ids = stacked.filter(F.col("transaction_id").isNotNull())
+    winners = keep_first_by_key(parse_dates(ids, options=options))
     return curate_winners(winners, catalogue, options)

@@ -8,6 +8,8 @@ columns they need from Parquet.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,7 @@ def publish_dashboard(
     out_root: str,
     options: CurateOptions = CurateOptions(),
     profile_root: str | None = None,
+    report_threads: int = 4,
 ) -> str:
     """Curate and publish the ten dashboard tables as one committed run.
 
@@ -68,8 +71,16 @@ def publish_dashboard(
     curated_path = table_path(out_root, run_id, "curated_transactions")
     write_table(curate(stacked, catalogue, options), curated_path)
     stored = spark.read.parquet(curated_path)
-    for name, build in REPORTS.items():
-        write_table(build(stored), table_path(out_root, run_id, name))
+    # The reports only read the stored table; their jobs are independent, so
+    # they are submitted from a few driver threads and Spark runs them side
+    # by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=report_threads) as pool:
+        futures = [
+            pool.submit(write_table, build(stored), table_path(out_root, run_id, name))
+            for name, build in REPORTS.items()
+        ]
+        for f in futures:
+            f.result()
     names = ["product_dim", "curated_transactions", *REPORTS]
     publish.commit_run(spark, out_root, run_id, names)
     return run_id
