@@ -63,6 +63,16 @@ def parse_date_sql(v: str) -> str:
     return "CAST(coalesce(" + ", ".join(cases) + ") AS TIMESTAMP)"
 
 
+def parse_dmy_sql(v: str) -> str:
+    """Only the d/M/yyyy layout, without a time part."""
+    t = strip_sql(v)
+    pattern, fmt = _DATE_LAYOUTS[0]
+    return (
+        f"CAST(CASE WHEN regexp_full_match({t}, '{pattern}') THEN try_strptime({t}, '{fmt}') END "
+        "AS TIMESTAMP)"
+    )
+
+
 def _expand(text: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
     text = text.replace("{tokens}", tokens)
@@ -75,12 +85,17 @@ def _expand(text: str) -> str:
         k = text.find("}", j)
         inner = text[j + 1 : k]
         name, _, arg = inner.partition("(")
-        fn = {"title": title_sql, "parse_date": parse_date_sql, "strip": strip_sql}.get(name)
-        if fn is None:
+        fn = {
+            "title": title_sql,
+            "parse_date": parse_date_sql,
+            "parse_day_month_year": parse_dmy_sql,
+            "strip": strip_sql,
+        }.get(name)
+        if fn is None or not arg.endswith(")"):
             out.append(text[i : k + 1])
         else:
             out.append(text[i:j])
-            out.append(fn(arg.rstrip(")")))
+            out.append(fn(arg[:-1]))
         i = k + 1
     return "".join(out)
 
