@@ -11,6 +11,11 @@ on batch boundaries or arrival order, and replaying a batch changes nothing.
 With ``track_monthly`` each batch also commits its change to monthly revenue
 and orders: the contribution of every winner it replaces is subtracted and
 that of the new winner added, so no transaction counts twice.
+
+Every ``compact_every`` batches the current winners are written as a
+snapshot (committed like a batch), and reads take the latest snapshot plus
+the batches after it, so the work of a read does not grow with the number of
+batches merged so far.
 """
 
 from __future__ import annotations
@@ -44,9 +49,12 @@ class CuratedStore:
         catalogue: DataFrame,
         options: CurateOptions = CurateOptions(),
         track_monthly: bool = False,
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.log = BatchLog(spark, root)
+        self.snapshots = BatchLog(spark, f"{root}/_snapshots")
+        self.compact_every = compact_every
         self.catalogue = catalogue
         self.options = options
         self.track_monthly = track_monthly
@@ -70,9 +78,34 @@ class CuratedStore:
         if self._schema is None and schema_from is None:
             raise ValueError("pass a frame of records to learn the schema from")
         schema = self._winner_schema(schema_from) if schema_from is not None else self._schema
-        rows = self.log.read("winners", schema)
+        return self._current(schema)
+
+    def _current(self, schema: T.StructType) -> DataFrame:
+        """Keep-first over the latest snapshot and the batches after it."""
+        snaps = self.snapshots.committed()
+        upto = max(snaps) if snaps else None
+        rows = self.log.read("winners", schema, after=upto)
+        if upto is not None:
+            rows = rows.unionByName(self._snapshot_rows(schema, upto))
         return keep_first_by_key(rows, ("transaction_id",), ("source", "record_no"))
 
+    def _snapshot_rows(self, schema: T.StructType, upto: int) -> DataFrame:
+        attempt = self.snapshots.committed()[upto]
+        path = f"{self.snapshots.root}/winners/batch_id={upto}/attempt={attempt}"
+        return self.spark.read.schema(schema).parquet(path)
+
+    def compact(self) -> int | None:
+        """Write the current winners as a snapshot covering every committed
+        batch; returns the last batch id it covers (None when empty)."""
+        done = self.log.committed()
+        if not done or self._schema is None:
+            return None
+        upto = max(done)
+        if upto in self.snapshots.committed():
+            return upto
+        self.snapshots.write(upto, {"winners": self._current(self._schema)})
+        return upto
+
     def curated(self, schema_from: DataFrame | None = None) -> DataFrame:
         """The stored curated table: winners that passed curation."""
         w = self.winners(schema_from)
@@ -97,17 +130,15 @@ class CuratedStore:
         tables = {"winners": delta}
         if self.track_monthly:
             tables["monthly"] = self._monthly_change(delta)
-        return self.log.write(batch_id, tables)
+        written = self.log.write(batch_id, tables)
+        if written and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
+        return written
 
     def _monthly_change(self, delta: DataFrame) -> DataFrame:
         """Monthly revenue and orders change caused by this batch's winners."""
-        before = self.log.read("winners", self._schema)
         ids = delta.select("transaction_id")
-        previous = keep_first_by_key(
-            before.join(ids, "transaction_id", "left_semi"),
-            ("transaction_id",),
-            ("source", "record_no"),
-        )
+        previous = self._current(self._schema).join(ids, "transaction_id", "left_semi")
         prev = previous.select(
             "transaction_id",
             F.struct("source", "record_no").alias("_prev_key"),

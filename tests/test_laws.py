@@ -68,16 +68,19 @@ def test_quarantine_plus_curated_is_input(spark, root):
         assert per_step.get(step, 0) == audit[step], step
 
 
-def test_incremental_equals_full(spark, root):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_incremental_equals_full(spark, root, compact_every):
     st = jobs.stacked_feeds(spark, root)
     store = CuratedStore(spark, f"{spark.sparkContext.getCheckpointDir()}/inc-{uuid.uuid4().hex}",
-                         jobs.catalogue(spark, root), track_monthly=True)
+                         jobs.catalogue(spark, root), track_monthly=True, compact_every=compact_every)
     bucket = F.pmod(F.xxhash64("source", "record_no"), F.lit(3))
     batches = [st.where(bucket == i) for i in (2, 0, 1)]
     for i, b in enumerate(batches):
         assert store.merge(b, i)
     assert not store.merge(batches[0], 0)
     assert store.next_batch_id() == 3
+    if compact_every:
+        assert store.snapshots.committed()
     full = jobs.curated_frame(spark, root)
     assert_same_rows(rows_of_spark(store.curated(st)), rows_of_spark(full))
     monthly = reports.monthly_revenue(full)
