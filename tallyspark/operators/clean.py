@@ -43,11 +43,11 @@ def standardize_text(
         value = F.col(c)
         if options.missing_text is not None:
             value = F.coalesce(value, F.lit(options.missing_text))
-        value = standardize(value)
-        if c == "purchase_location":
-            value = F.lower(value)
-        out[c] = value
-    return df.withColumns(out)
+        out[c] = standardize(value)
+    standardized = df.withColumns(out)
+    if "purchase_location" in out:
+        standardized = normalize_channel(standardized)
+    return standardized
 
 
 def normalize_channel(df: DataFrame, col: str = "purchase_location") -> DataFrame:

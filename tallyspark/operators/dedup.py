@@ -49,27 +49,6 @@ def drop_exact_duplicates(
     return kept.select(*[c for c in df.columns])
 
 
-def exact_duplicate_groups(
-    df: DataFrame,
-    data_columns: Sequence[str] = FEED_COLUMNS,
-    group_by: Sequence[str] = ("source",),
-    order_column: str = "record_no",
-) -> DataFrame:
-    """The earliest ``order_column`` of each group of identical rows, keyed by
-    the group's columns; used to label every copy after the first."""
-    keys = [*group_by, *data_columns]
-    return df.groupBy(*keys).agg(F.min(order_column).alias("_first_in_group"))
-
-
-def first_per_key(
-    df: DataFrame, key: str = "transaction_id", order_by: Sequence[str] = ORDER_COLUMNS
-) -> DataFrame:
-    """``key`` and the ordering values of its first row, one row per key
-    (NULL included), computed with a partial aggregation."""
-    first = F.min(F.struct(*order_by))
-    return df.groupBy(key).agg(first.alias("_first"))
-
-
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -30,9 +30,12 @@ from tallyspark.operators.derive import mask_pii as _mask_pii
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
 from tallyspark.plans.curate import curate
+from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
 from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
-from tallyspark.session import job_dir
+from tallyspark.session import job_dir, shared_dir
 from tallyspark.sources import publish, workbooks
+from tallyspark.streaming.feeds import curate_stream
+from tallyspark.streaming.workbooks import ingest_stream
 from tallyspark.sources.tables import (
     FEED_SCHEMA,
     conform,
@@ -442,8 +445,6 @@ def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish the ten dashboard tables; rows of each, counted from storage."""
-    from tallyspark.plans.refresh import publish_dashboard
-
     target = out_root or output_root(spark, "dashboard", root)
     run = publish_dashboard(spark, stacked_feeds(spark, root), catalogue(spark, root), target)
     return publish.published_counts(spark, target, run)
@@ -460,8 +461,6 @@ def validate_curated(spark: SparkSession, root: str, out_root: str | None = None
 
 def run_retail_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Load, profile, curate, report, publish, reload and validate."""
-    from tallyspark.plans.refresh import run_pipeline
-
     target = out_root or output_root(spark, "refresh", root)
     return run_pipeline(
         spark,
@@ -477,9 +476,6 @@ def report_totals_check(spark: SparkSession, root: str) -> DataFrame:
 
     The curated table is checkpointed once (to the shared checkpoint folder)
     so that the seven reports read it instead of re-curating the feeds."""
-    from tallyspark.plans.refresh import report_totals
-    from tallyspark.session import shared_dir
-
     shared_dir(spark)
     cur = curated_frame(spark, root).checkpoint(eager=True)
     return report_totals(cur)
@@ -537,8 +533,6 @@ def stream_curate_transactions(
 ) -> DataFrame:
     """Curate both feeds as file streams; the curated table when the files
     available now are processed (a rerun resumes from the checkpoint)."""
-    from tallyspark.streaming.feeds import curate_stream
-
     target = out_root or output_root(spark, "stream_curate", root)
     store = curate_stream(spark, root, FEED_FILES, catalogue(spark, root), target)
     return store.curated(stacked_feeds(spark, root))
@@ -548,8 +542,6 @@ def stream_monthly_revenue(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:
     """Monthly revenue and orders kept current from the feed streams."""
-    from tallyspark.streaming.feeds import curate_stream
-
     target = out_root or output_root(spark, "stream_monthly", root)
     store = curate_stream(
         spark, root, FEED_FILES, catalogue(spark, root), target, track_monthly=True
@@ -561,8 +553,6 @@ def stream_ingest_workbooks(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:
     """Decode workbook uploads as a stream; the loaded rows afterwards."""
-    from tallyspark.streaming.workbooks import ingest_stream
-
     target = out_root or output_root(spark, "stream_workbooks", root)
     store = ingest_stream(spark, root, "branch_workbooks.parquet", target)
     return store.loaded(uploads(spark, root))

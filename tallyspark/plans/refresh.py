@@ -150,8 +150,3 @@ def run_pipeline(
     if strict:
         quality.assert_valid(checks)
     return checks
-
-
-def published_row_counts(spark: SparkSession, out_root: str, run_id: str) -> DataFrame:
-    return publish.published_counts(spark, out_root, run_id)
-
