@@ -110,6 +110,10 @@ def revenue_by_quarter(curated: DataFrame) -> DataFrame:
     return sort_report(grouped_measures(curated, ["year", "quarter"]), None, ["year", "quarter"])
 
 
+# Largest number of matrix columns discovered from the data.
+MAX_PIVOT_VALUES = 10_000
+
+
 def city_category_matrix(
     curated: DataFrame, categories: Sequence[str] | None = None
 ) -> DataFrame:
@@ -125,7 +129,11 @@ def city_category_matrix(
         shared_dir(curated.sparkSession)
         cells = cells.checkpoint(eager=True)
         found = cells.where(F.col("category").isNotNull()).select("category").distinct()
-        categories = [r[0] for r in found.collect()]
+        categories = [r[0] for r in found.limit(MAX_PIVOT_VALUES + 1).collect()]
+        if len(categories) > MAX_PIVOT_VALUES:
+            raise ValueError(
+                f"more than {MAX_PIVOT_VALUES} categories; pass the category list explicitly"
+            )
     cats = sorted(categories)
     pivoted = (
         cells.where(F.col("category").isin(cats))
