@@ -32,7 +32,7 @@ from tallyspark.options import CurateOptions
 from tallyspark.plans.curate import curate
 from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
 from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
-from tallyspark.session import job_dir, shared_dir
+from tallyspark.session import code_fingerprint, job_dir, shared_dir
 from tallyspark.sources import publish, workbooks
 from tallyspark.streaming.feeds import curate_stream
 from tallyspark.streaming.workbooks import ingest_stream
@@ -72,8 +72,11 @@ def curated_frame(
 
 
 def output_root(spark: SparkSession, job: str, root: str) -> str:
+    """Default output folder of a job: keyed by the input folder and by the
+    library's code fingerprint, so reruns with the same code resume and
+    runs of other inputs or code never mix."""
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{key}"
+    return f"{job_dir(spark, job)}/{key}-{code_fingerprint()}"
 
 
 # --- loading and deduplication -------------------------------------------
@@ -451,11 +454,11 @@ def publish_tables(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def validate_curated(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Checks of the published curated table, read back from storage."""
+    """Publish the dashboard tables, then check the curated table as read
+    back from storage."""
     target = out_root or output_root(spark, "dashboard", root)
-    if publish.current_run(spark, target) is None:
-        publish_tables(spark, root, target)
-    stored = publish.reload_published(spark, target, "curated_transactions")
+    run = publish_dashboard(spark, stacked_feeds(spark, root), catalogue(spark, root), target)
+    stored = publish.reload_published(spark, target, "curated_transactions", run)
     return quality.validate_curated(stored)
 
 

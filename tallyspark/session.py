@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,20 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+@cache
+def code_fingerprint() -> str:
+    """A short hash of this package's code and SQL.  Default state and output
+    folders include it, so checkpoints and stores written under one version
+    of the curation rules are never resumed by another."""
+    digest = hashlib.sha1()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A stable folder for the named job's output below the shared folder."""
     return f"{shared_dir(spark)}/tallyspark/{name}"
