@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  Otherwise the
-    checkpoint directory is set below the session's warehouse directory, which
-    a cluster keeps on shared storage, so lineage cuts survive executor loss.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  When
+    the session names none, the checkpoint directory set on the context is
+    used, and failing that one below the session's warehouse directory
+    (shared storage on a cluster).  RDD checkpoints of this application go
+    to a per-application subfolder that Spark adds; the folder returned here
+    is the stable base, so job state survives across applications.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_tallyspark_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if sc.getCheckpointDir() is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(configured or f"{warehouse}/_tallyspark_checkpoints")
+    if configured:
+        return configured.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 @cache
