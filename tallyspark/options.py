@@ -34,8 +34,9 @@ class CurateOptions:
 
     @classmethod
     def as_written(cls) -> CurateOptions:
-        """The literal behaviour of a pandas notebook that casts text early,
-        infers one date layout and merges an unreduced catalogue."""
+        """The literal rules: text is cast before missing values are handled
+        (so missing text becomes ``Nan``), one date layout is accepted, and
+        the catalogue is merged unreduced."""
         return cls(
             missing_text="nan",
             date_layouts=("d/M/yyyy",),

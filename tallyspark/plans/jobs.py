@@ -246,7 +246,7 @@ def curate_transactions(
 
 
 def curate_transactions_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Curation with the literal notebook behaviour (see ``CurateOptions``)."""
+    """Curation under the literal rules of ``CurateOptions.as_written``."""
     return curated_frame(spark, root, CurateOptions.as_written())
 
 
