@@ -27,9 +27,13 @@ from tallyspark.schema import (
 NUMERIC_MEASURES = ("price", "quantity", "discount")
 
 
-def source_counts(stacked: DataFrame) -> DataFrame:
-    """Rows contributed by each source."""
-    return stacked.groupBy("source").agg(F.count("*").alias("rows"))
+def source_counts(stacked: DataFrame, sources: Sequence[str] = FEED_SOURCES) -> DataFrame:
+    """Rows contributed by each listed source (0 for an empty feed)."""
+    counts = stacked.groupBy("source").agg(F.count("*").alias("rows"))
+    listed = _sources_frame(stacked.sparkSession, sources)
+    return listed.join(counts, "source", "left").select(
+        "source", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
 
 
 def _sources_frame(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
@@ -104,9 +108,14 @@ def duplicate_keys_by_source(stacked: DataFrame, key: str = "transaction_id") ->
 
 
 def _long_measures(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return stacked.unpivot("source", list(columns), "column_name", "value").where(
-        F.col("value").isNotNull()
-    )
+    """``source, column_name, value`` rows; NULL values stay, so a column
+    with no values still forms its group (count 0, other statistics NULL)."""
+    return stacked.unpivot("source", list(columns), "column_name", "value")
+
+
+def _mean(value: str) -> Column:
+    total = F.sum(F.col(value).cast("decimal(30,10)"))
+    return F.try_divide(total.cast("double"), F.count(value).cast("double"))
 
 
 def numeric_summary(
@@ -119,8 +128,8 @@ def numeric_summary(
     per distinct value and combines on the map side."""
     long = _long_measures(stacked, columns)
     g = long.groupBy("source", "column_name").agg(
-        F.count("*").alias("count"),
-        (F.sum(F.col("value").cast("decimal(30,10)")) / F.count("*")).cast("double").alias("mean"),
+        F.count("value").alias("count"),
+        _mean("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
@@ -136,8 +145,8 @@ def approx_numeric_summary(
     column, rank error about 1/accuracy), for inputs too large to sort."""
     long = _long_measures(stacked, columns)
     g = long.groupBy("source", "column_name").agg(
-        F.count("*").alias("count"),
-        (F.sum(F.col("value").cast("decimal(30,10)")) / F.count("*")).cast("double").alias("mean"),
+        F.count("value").alias("count"),
+        _mean("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
