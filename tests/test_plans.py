@@ -1,6 +1,8 @@
 """Physical plan shape of curation: one shuffle of the facts, a broadcast of
 the catalogue, no Python in the hot path, and pruned scans."""
 
+import re
+
 from tallyspark.plans import jobs
 
 
@@ -17,8 +19,19 @@ def test_curation_plan(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def _feed_scan_columns(plan: str) -> list[set[str]]:
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    cols = [{c.split("#")[0] for c in s.split(",")} for s in scans]
+    return [c for c in cols if "record_no" in c]
+
+
 def test_report_scans_only_needed_columns(spark, data_dir):
     rep = jobs.revenue_by_channel(spark, f"{data_dir}/sf0.01")
     plan = plan_text(rep)
-    assert "customer_name" not in plan.split("ReadSchema")[1] if "ReadSchema" in plan else True
+    scans = _feed_scan_columns(plan)
+    assert len(scans) == 2
+    for cols in scans:
+        assert {"transaction_id", "purchase_location", "price", "quantity"} <= cols
+        assert not cols & {"customer_name", "email", "phone", "product_name", "category", "city"}
+    assert "PushedFilters: [IsNotNull(transaction_id)]" in plan
     assert "BatchEvalPython" not in plan
