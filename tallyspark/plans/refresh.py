@@ -58,29 +58,37 @@ def publish_dashboard(
     out_root: str,
     options: CurateOptions = CurateOptions(),
     profile_root: str | None = None,
-    report_threads: int = 4,
+    threads: int = 4,
 ) -> str:
     """Curate and publish the ten dashboard tables as one committed run.
 
     The curated table is written first; the reports are then computed from
-    the written copy, which also cuts the lineage of the curation plan."""
+    the written copy, which also cuts the lineage of the curation plan.
+    Independent jobs (the pre-cleaning profile, the catalogue copy, the
+    curated table, then the reports) are submitted from a few driver threads
+    so that Spark runs them side by side."""
     run_id = new_run_id()
-    if profile_root is not None:
-        publish.publish_tables(spark, pre_cleaning_profile(stacked, catalogue), profile_root)
-    write_table(catalogue.drop("catalogue_order"), table_path(out_root, run_id, "product_dim"))
     curated_path = table_path(out_root, run_id, "curated_transactions")
-    write_table(curate(stacked, catalogue, options), curated_path)
-    stored = spark.read.parquet(curated_path)
-    # The reports only read the stored table; their jobs are independent, so
-    # they are submitted from a few driver threads and Spark runs them side
-    # by side instead of one after another.
-    with ThreadPoolExecutor(max_workers=report_threads) as pool:
-        futures = [
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        pending = []
+        if profile_root is not None:
+            profile = pre_cleaning_profile(stacked, catalogue)
+            pending.append(pool.submit(publish.publish_tables, spark, profile, profile_root))
+        pending.append(
+            pool.submit(
+                write_table,
+                catalogue.drop("catalogue_order"),
+                table_path(out_root, run_id, "product_dim"),
+            )
+        )
+        pool.submit(write_table, curate(stacked, catalogue, options), curated_path).result()
+        stored = spark.read.parquet(curated_path)
+        pending += [
             pool.submit(write_table, build(stored), table_path(out_root, run_id, name))
             for name, build in REPORTS.items()
         ]
-        for f in futures:
-            f.result()
+        for job in pending:
+            job.result()
     names = ["product_dim", "curated_transactions", *REPORTS]
     publish.commit_run(spark, out_root, run_id, names)
     return run_id
