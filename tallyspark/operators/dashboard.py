@@ -17,7 +17,7 @@ from tallyspark.operators.reports import (
     units_total,
 )
 from tallyspark.session import broadcast_if_small, shared_dir
-from tallyspark.schema import REVENUE_TYPE
+from tallyspark.schema import REVENUE_TYPE, TOTAL_TYPE, WALK_IN_CUSTOMER_ID
 
 
 def executive_overview(curated: DataFrame) -> DataFrame:
@@ -175,3 +175,34 @@ def approx_revenue_quantiles(curated: DataFrame, accuracy: int = 10_000) -> Data
         F.col("n").cast("bigint"),
         *[F.col("_q")[i].cast(REVENUE_TYPE).alias(nm) for i, nm in enumerate(names)],
     )
+
+
+def customer_repeat_rate(
+    curated: DataFrame, walk_in_ids: tuple[int, ...] = (WALK_IN_CUSTOMER_ID,)
+) -> DataFrame:
+    """Per month: identified customers (the shared walk-in account left out),
+    how many bought more than once that month, and the share of customers
+    and of revenue that repeat customers account for.
+
+    Two aggregations with map-side combining: per (month, customer), then per
+    month."""
+    known = curated.where(~F.col("customer_id").isin(list(walk_in_ids)))
+    per_customer = known.groupBy("year_month", "customer_id").agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    repeat = F.col("orders") > 1
+    g = per_customer.groupBy("year_month").agg(
+        F.count("*").cast("bigint").alias("customers"),
+        F.count_if(repeat).cast("bigint").alias("repeat_customers"),
+        revenue_total().alias("revenue"),
+        F.coalesce(F.sum(F.when(repeat, F.col("revenue"))), F.lit(0)).cast(TOTAL_TYPE).alias("repeat_revenue"),
+    )
+    return g.select(
+        "year_month",
+        "customers",
+        "repeat_customers",
+        percent_of(F.col("repeat_customers"), F.col("customers")).alias("repeat_customer_pct"),
+        "revenue",
+        "repeat_revenue",
+        percent_of(F.col("repeat_revenue"), F.col("revenue")).alias("repeat_revenue_pct"),
+    ).orderBy("year_month")

@@ -434,6 +434,10 @@ def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.category_monthly_trend(curated_frame(spark, root))
 
 
+def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.customer_repeat_rate(curated_frame(spark, root))
+
+
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.approx_distinct_customers(curated_frame(spark, root))
 

@@ -100,6 +100,9 @@ MISSING_TOKENS = (
     "null",
 )
 
+# The shared account that records anonymous walk-in sales.
+WALK_IN_CUSTOMER_ID = 10000000001
+
 # Fixed replacement values for personal data.
 EMAIL_MASK = "****@****.***"
 PHONE_MASK = "**********"
