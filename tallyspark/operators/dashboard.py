@@ -206,3 +206,28 @@ def customer_repeat_rate(
         "repeat_revenue",
         percent_of(F.col("repeat_revenue"), F.col("revenue")).alias("repeat_revenue_pct"),
     ).orderBy("year_month")
+
+
+def catalogue_price_drift(curated: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per product and month: orders with a positive charged price, their
+    mean charged price, the catalogue list price and the gap between them as
+    a percentage of the list price (NULL without a positive list price).
+
+    Prices are averaged per (product, month) first; only that small result
+    is joined to the reduced catalogue."""
+    charged = curated.where(F.col("price") > 0).groupBy("product_id", "year_month").agg(
+        F.count("*").cast("bigint").alias("priced_orders"),
+        F.sum(F.col("price").cast("decimal(28,6)")).alias("_sum"),
+    )
+    mean = (F.col("_sum").cast("double") / F.col("priced_orders").cast("double"))
+    side = broadcast_if_small(dim.select("product_id", F.col("standard_price").alias("list_price")))
+    joined = charged.join(side, "product_id", "left")
+    list_price = F.when(F.col("list_price") > 0, F.col("list_price"))
+    return joined.select(
+        "product_id",
+        "year_month",
+        "priced_orders",
+        round_half_even(mean, 2).alias("mean_price"),
+        "list_price",
+        percent_of(mean - list_price, list_price).alias("gap_pct"),
+    ).orderBy("product_id", "year_month")

@@ -438,6 +438,10 @@ def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.customer_repeat_rate(curated_frame(spark, root))
 
 
+def catalogue_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.catalogue_price_drift(curated_frame(spark, root), dimension(spark, root))
+
+
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.approx_distinct_customers(curated_frame(spark, root))
 
