@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import html, mixing, pii, warc
-from tallyspark.llm.tables import read_table
+from tallyspark.llm import html, leaks, lines, mixing, neighbours, pii, quality, warc
+from tallyspark.llm.tables import read_table, stored
 from tallyspark.session import fresh_dir
 
 
@@ -58,3 +58,34 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = html.extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the place of the overlap."""
+    return leaks.find_leaks(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier passage."""
+    return lines.remove_repeated_lines(
+        read_table(spark, folder, "documents").select("doc_id", "text")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; a fifth of the labels, chosen by id, is never learned."""
+    features = stored(quality.with_features(read_table(spark, folder, "documents")), "features")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    score = quality.fit_on_labels(features, labels).score()
+    return features.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
