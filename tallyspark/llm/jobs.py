@@ -6,7 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import html, leaks, lines, mixing, neighbours, pii, quality, warc
+from tallyspark.llm import (
+    html,
+    leaks,
+    lines,
+    mixing,
+    neighbours,
+    passages,
+    pii,
+    quality,
+    warc,
+)
 from tallyspark.llm.tables import read_table, stored
 from tallyspark.session import fresh_dir
 
@@ -89,3 +99,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return features.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words said before."""
+    left = passages.remove_repeated_passages(read_table(spark, folder, "documents"), length=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
