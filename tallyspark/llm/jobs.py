@@ -10,6 +10,7 @@ from tallyspark.llm import (
     html,
     leaks,
     lines,
+    minhash,
     mixing,
     neighbours,
     passages,
@@ -95,7 +96,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     features = stored(quality.with_features(read_table(spark, folder, "documents")), "features")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
-    score = quality.fit_on_labels(features, labels).score()
+    score = quality.fit_ranking(*quality.labelled_sample(features, labels)).score()
     return features.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
@@ -105,3 +106,9 @@ def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 13 words said before."""
     left = passages.remove_repeated_passages(read_table(spark, folder, "documents"), length=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents of at least 85 % equal three-word shingles."""
+    groups = minhash.group_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -157,11 +157,11 @@ def fit_ranking(features: np.ndarray, good: np.ndarray, seed: int = 0) -> Rankin
     )
 
 
-def fit_on_labels(
+def labelled_sample(
     features: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED
-) -> RankingModel:
-    """Fit on documents with a ``quality`` of 0 or 1, at most ``max_rows`` of them,
-    drawn by a hash of their ids."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Features of documents with a ``quality`` of 0 or 1, and whether it is 1; at
+    most ``max_rows`` documents, drawn by a hash of their ids."""
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = (
         features.join(known, "doc_id")
@@ -170,7 +170,21 @@ def fit_on_labels(
         .select("quality", *FEATURES)
         .toPandas()
     )
-    return fit_ranking(rows[list(FEATURES)].to_numpy(float), rows["quality"].to_numpy() == 1)
+    return rows[list(FEATURES)].to_numpy(float), rows["quality"].to_numpy() == 1
+
+
+def quantile_cut(scores: np.ndarray, good: np.ndarray) -> float:
+    """The score that parts good from bad labelled rows best: of all quantiles of
+    the scores, the one with the smallest sum of both error rates.  It lies in the
+    middle between two scores.  0 if rows of one kind are missing."""
+    if good.all() or not good.any():
+        return 0.0
+    order = np.argsort(scores, kind="stable")
+    ranked, kind = scores[order], good[order]
+    lost = np.concatenate([[0], np.cumsum(kind)]) / kind.sum()
+    left = 1 - np.concatenate([[0], np.cumsum(~kind)]) / (~kind).sum()
+    edges = np.concatenate([[0.0], (ranked[1:] + ranked[:-1]) / 2, [1.0]])
+    return float(edges[np.argmin(lost + left)])
 
 
 def keep_good(docs: DataFrame, model: RankingModel, cut: float) -> DataFrame:
