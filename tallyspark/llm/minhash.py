@@ -4,8 +4,8 @@ The similarity of two documents is the Jaccard index of their sets of shingles
 (``shingle`` consecutive words, A-Z in lower case).  Documents of at least
 ``percent`` similarity are linked, and linked documents form a component.
 
-1. Each document gets 128 minima of hashed shingles.  Two bits of each make up a
-   packed signature of four numbers; groups of four whole minima make up band keys.
+1. Each document gets 512 minima of hashed shingles.  Two bits of each make up a
+   packed signature of 16 numbers; groups of four whole minima make up band keys.
 2. Documents with equal shingle sets are one from here on.
 3. Documents that share a band key are candidates.  Counting equal bits in packed
    signatures, and correcting for bits that agree by chance, estimates their
@@ -16,6 +16,8 @@ Candidates are compared in two rounds, which spares the pairs within a group of
 copies.  First, every document is compared with the smallest id of its band key.
 Then, only where a key still holds several components, the documents outside the
 largest one are compared with all documents of other components under that key.
+That happens in tiles of bounded size, on signatures first, and on shingle sets only
+for pairs that no confirmed link has joined meanwhile; only links leave a tile.
 
 With 20 bands of 4 minima a pair at the limit of 80 % shares no key in 3 of 100,000
 cases, and in far fewer at 85 %.  The estimate errs by 5 standard deviations, its
@@ -32,19 +34,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import words
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.tables import stored
 
-MINIMA = 128
+MINIMA = 512
 BAND_SIZE = 4
 BANDS = 20
 BITS = 2
 #: Standard deviations that an estimate may lie below the limit.
 TOLERANCE = 5
+#: Documents on each side of a tile, and rows that one call handles, about.
+TILE = 2048
+GROUP_ROWS = 20_000
 
 _FACTORS = words.mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = (
@@ -113,29 +118,48 @@ def sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
     return rows.mapInArrow(sign, _SIGNATURE)
 
 
-def _may_match(one: str, other: str, percent: int) -> Column:
-    """Whether sizes allow the similarity, and signatures suggest it."""
-    limit, chance = percent / 100, 2.0**-BITS
-    agreeing = limit + (1 - limit) * chance
-    slack = TOLERANCE * (agreeing * (1 - agreeing) / MINIMA) ** 0.5
-    differing = F.lit(0)
-    lowest = sum(1 << at for at in range(0, 64, BITS))  # the lowest bit of each value
-    for k in range(MINIMA * BITS // 64):
-        apart = F.get(f"{one}.signature", F.lit(k)).bitwiseXOR(F.get(f"{other}.signature", F.lit(k)))
-        folded = apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(lowest))
-        differing = differing + F.bit_count(folded)
-    smaller = F.least(f"{one}.n_shingles", f"{other}.n_shingles")
-    larger = F.greatest(f"{one}.n_shingles", f"{other}.n_shingles")
-    return (smaller * 100 >= larger * percent) & (
-        differing <= int(MINIMA * (1 - agreeing + slack))
-    )
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of signatures as a matrix."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy().view(np.uint64).reshape(len(column), -1)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    involved = stored(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates"
-    )
+class _Estimate:
+    """Whether two documents may reach the limit, by sizes and signatures."""
+
+    def __init__(self, percent: int):
+        limit, chance = percent / 100, 2.0**-BITS
+        # bits of different minima still agree by chance
+        agreeing = limit + (1 - limit) * chance
+        slack = TOLERANCE * (agreeing * (1 - agreeing) / MINIMA) ** 0.5
+        self.percent = percent
+        self.most_differing = int(MINIMA * (1 - agreeing + slack))
+        self.lowest = np.uint64(sum(1 << at for at in range(0, 64, BITS)))
+
+    def differing(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many minima differ in their kept bits; broadcasts like arithmetic."""
+        total = np.int16(0)
+        for k in range(one.shape[-1]):
+            apart = one[..., k] ^ other[..., k]
+            apart |= apart >> np.uint64(1)
+            total = total + np.bitwise_count(apart & self.lowest).astype(np.int16)
+        return total
+
+    def sizes_fit(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.minimum(one, other) * 100 >= np.maximum(one, other) * self.percent
+
+
+def _similar(one: pa.Scalar, other: pa.Scalar, percent: int) -> bool:
+    """Whether two full shingle sets (sorted, as bytes) are similar enough."""
+    both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other)])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """(id, shingles): the full shingle sets of the documents in ``wanted``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,24 +169,22 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
                     [part["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"]
                 )
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    needed = stored(wanted.select("doc_id").distinct(), "candidates")
+    found = texts.join(needed, "doc_id").select("doc_id", "text")
+    return stored(found.mapInArrow(gather, "id long, shingles binary"), "shingle-sets")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch["one"], batch["other"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            sides = zip(batch["one"], batch["other"], strict=True)
+            keep = [_similar(one, other, percent) for one, other in sides]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .join(involved, "doc_id")
-        .select("doc_id", "text")
-        .mapInArrow(gather, "id long, shingles binary"),
-        "shingle-sets",
-    )
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long")
@@ -192,44 +214,132 @@ def group_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     members = stored(keys.join(shared, "key"), "band-members")
     light = classes.select("doc_id", "n_shingles", "signature")
 
-    def promising(pairs: DataFrame) -> DataFrame:
-        one = light.select(F.col("doc_id").alias("a"), F.struct("n_shingles", "signature").alias("one"))
-        other = light.select(
-            F.col("doc_id").alias("b"), F.struct("n_shingles", "signature").alias("other")
-        )
-        near = pairs.join(one, "a").join(other, "b").where(_may_match("one", "other", percent))
-        return stored(near.select("a", "b"), "candidate-pairs")
-
     to_least = members.where("least <> doc_id").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")
     )
-    tested = promising(to_least.distinct())
-    links = stored(confirm(tested, docs, shingle, percent), "confirmed")
-    rest = promising(_across_components(members, connected_components(links)).exceptAll(tested))
-    if not rest.isEmpty():
-        links = links.union(confirm(rest, docs, shingle, percent))
+    near = stored(_promising(to_least.distinct(), light, percent), "candidate-pairs")
+    links = stored(confirm(near, docs, shingle, percent), "confirmed")
+    mixed = _mixed_keys(members, light, connected_components(links))
+    across = _links_across(mixed, docs, shingle, percent)
+    links = links.union(across)
     return _label(signed, classes, links)
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a < b) under a common key in different components, one of which is
-    not the largest under that key."""
+def _promising(pairs: DataFrame, light: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and signatures allow the similarity."""
+    estimate = _Estimate(percent)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = estimate.differing(_numbers(batch["one"]), _numbers(batch["other"]))
+            fit = estimate.sizes_fit(batch["n_one"].to_numpy(), batch["n_other"].to_numpy())
+            keep = fit & (differing <= estimate.most_differing)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    one = light.toDF("a", "n_one", "one")
+    other = light.toDF("b", "n_other", "other")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(select, "a long, b long")
+
+
+def _mixed_keys(members: DataFrame, light: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of keys with several components: ``outside`` tells those that are
+    not in the key's largest, ``tiles`` into how many parts the key is dealt."""
     placed = members.join(components, members["doc_id"] == components["id"], "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = (
+    mixed = (
         sizes.groupBy("key")
-        .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
+        .agg(
+            F.max(F.struct("n", "component")).alias("top"),
+            F.count("*").alias("parts"),
+            F.ceil(F.sum("n") / TILE).alias("tiles"),
+        )
         .where("parts > 1")
-        .select("key", F.col("top.component").alias("largest"))
+        .select("key", F.col("top.component").alias("largest"), "tiles")
+    )
+    return stored(
+        placed.join(mixed, "key")
+        .join(light, "doc_id")
+        .withColumn("outside", F.col("component") != F.col("largest"))
+        .drop("largest"),
+        "mixed-keys",
     )
-    mixed = stored(placed.join(largest, "key"), "mixed-keys")
-    outside = mixed.where("component <> largest").select(
-        "key", F.col("doc_id").alias("x"), F.col("component").alias("component_x")
+
+
+def _in_tiles(mixed: DataFrame) -> DataFrame:
+    """Every outside document meets every member of its key in one tile.  Tiles are
+    dealt into groups of about ``GROUP_ROWS`` rows."""
+    groups = mixed.count() // GROUP_ROWS + 1
+    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1).cast("array<long>"))
+    asked = mixed.where("outside").withColumn("x", own).withColumn("y", every)
+    others = mixed.withColumn("y", own).withColumn("x", every)
+    rows = asked.withColumn("asked", F.lit(True)).unionByName(others.withColumn("asked", F.lit(False)))
+    return rows.drop("tiles", "outside").withColumn(
+        "group", F.pmod(F.xxhash64("key", "x", "y"), F.lit(groups))
+    )
+
+
+def _near_pairs(table: pa.Table, estimate: _Estimate) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of promising pairs in different components, tile by tile, the nearest
+    first."""
+    keys = [table[name].to_numpy() for name in ("asked", "y", "x", "key")]
+    order = np.lexsort(keys)
+    new = np.zeros(len(order) + 1, bool)
+    new[[0, -1]] = True
+    for key in keys[1:]:
+        new[1:-1] |= key[order][1:] != key[order][:-1]
+    signatures, sizes = _numbers(table["signature"]), table["n_shingles"].to_numpy()
+    component, asked = table["component"].to_numpy(), keys[0]
+    borders = np.flatnonzero(new).tolist()
+    for at, to in zip(borders[:-1], borders[1:], strict=True):
+        rows = order[at:to]
+        one, other = rows[asked[rows]], rows[~asked[rows]]
+        differing = estimate.differing(signatures[one][:, None], signatures[other][None])
+        near = (differing <= estimate.most_differing) & (component[one][:, None] != component[other])
+        near &= estimate.sizes_fit(sizes[one][:, None], sizes[other])
+        x, y = np.nonzero(near)
+        closest = np.argsort(differing[x, y], kind="stable")
+        yield one[x[closest]], other[y[closest]]
+
+
+def _links_across(mixed: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between components, enough to join all that are linked."""
+    estimate = _Estimate(percent)
+
+    def involved(table: pa.Table) -> pa.Table:
+        rows = [np.concatenate(pair) for pair in _near_pairs(table, estimate)]
+        rows = np.unique(np.concatenate([np.zeros(0, np.int64), *rows]))
+        return table.select(["key", "doc_id"]).take(pa.array(rows))
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, sets = table["doc_id"].to_numpy(), table["shingles"].combine_chunks()
+        above = {c: c for c in table["component"].to_pylist()}
+        component, found = table["component"].to_numpy(), []
+
+        def top(c: int) -> int:
+            while above[c] != c:
+                above[c] = above[above[c]]
+                c = above[c]
+            return c
+
+        for one, other in _near_pairs(table, estimate):
+            for x, y in zip(one.tolist(), other.tolist(), strict=True):
+                a, b = top(int(component[x])), top(int(component[y]))
+                if a != b and _similar(sets[x], sets[y], percent):
+                    above[max(a, b)] = min(a, b)
+                    found.append((int(ids[x]), int(ids[y])))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    near = stored(
+        _in_tiles(mixed).groupBy("group").applyInArrow(involved, "key long, doc_id long").distinct(),
+        "promising",
     )
-    pairs = mixed.join(outside, "key").where("component <> component_x")
-    return pairs.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
+    sets = shingle_sets(docs, near, shingle).withColumnRenamed("id", "doc_id")
+    rows = stored(mixed.join(near, ["key", "doc_id"]).join(sets, "doc_id"), "promising-sets")
+    return _in_tiles(rows).groupBy("group").applyInArrow(link, "a long, b long")
 
 
 def _label(signed: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -147,7 +147,9 @@ def text_of_word(first_word: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first_word) - 1), np.diff(first_word))
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(
+    batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20, max_rows: int = 4096
+) -> Iterator[pa.RecordBatch]:
     """Consecutive row ranges of a batch whose texts hold about ``max_bytes``
     together (a longer text stands alone), so that memory stays bounded."""
     if not batch.num_rows:
@@ -156,5 +158,6 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
+        to = min(to, at + max_rows)
         yield batch.slice(at, to - at)
         at = to
