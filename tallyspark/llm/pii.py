@@ -230,7 +230,17 @@ def find_personal_data(
         .agg(F.array_sort(F.collect_list(inside)).alias("terms"))
     )
     empty = F.expr("cast(array() AS array<struct<start:bigint,end:bigint,disclosure:double>>)")
-    return patterns.join(terms, "row", "left").withColumn("terms", F.coalesce("terms", empty))
+    found = patterns.join(terms, "row", "left")
+
+    def stands_alone(term: Column) -> Column:
+        """A word that is part of an entity is no term beside another."""
+
+        def overlaps(span: Column) -> Column:
+            return (span["start"] < term["end"]) & (term["start"] < span["end"])
+
+        return ~F.exists(F.concat(*KINDS), overlaps)
+
+    return found.withColumn("terms", F.coalesce(F.filter("terms", stands_alone), empty))
 
 
 def span_list(*kinds: str) -> Column:
