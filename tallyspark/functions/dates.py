@@ -62,6 +62,7 @@ def _layout_value(text: Column, layout: str, with_time: bool) -> Column:
         hour, minute, second = (F.coalesce(part(i).try_cast("int"), F.lit(0)) for i in (3, 4, 5))
     else:
         hour = minute = second = F.lit(0)
+    second = F.when(second < 60, second)  # 60 would roll over to the next minute
     value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(text.rlike(pattern), value)
 

@@ -16,7 +16,7 @@ from tallyspark.operators.reports import (
     sort_report,
     units_total,
 )
-from tallyspark.session import broadcast_if_small, shared_dir
+from tallyspark.session import shared_dir
 from tallyspark.schema import REVENUE_TYPE, TOTAL_TYPE, WALK_IN_CUSTOMER_ID
 
 
@@ -56,7 +56,7 @@ def product_performance(
     ).checkpoint(eager=True)
     total = g.agg(F.sum("revenue")).scalar()
     top = g.orderBy(F.col("revenue").desc(), "product_id").limit(n)
-    names = broadcast_if_small(
+    names = (
         dim.select("product_id", standardize(F.col("product_name_ref")).alias("product_name"))
     )
     ranked = top.join(names, "product_id", "left").withColumn(
@@ -100,7 +100,7 @@ def _revenue_by_city_attribute(
     per_city = curated.groupBy("city").agg(
         revenue_total().alias("revenue"), F.count("*").alias("orders")
     )
-    cities = broadcast_if_small(
+    cities = (
         city_regions.select(standardize(F.col("city")).alias("city"), attribute)
     )
     mapped = per_city.join(cities, "city", "left")
@@ -149,9 +149,12 @@ def approx_distinct_customers(curated: DataFrame, rsd: float = 0.01) -> DataFram
     g = curated.rollup("city").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
         F.count("*").alias("orders"),
-        F.grouping("city").alias("_all"),
+        F.grouping("city").cast("int").alias("_all"),
     )
-    return g.select(
+    # a rollup of no rows has no total, so a total of 0 always takes part
+    zero = curated.sparkSession.sql("SELECT string(NULL) AS city, 0L AS customers, 0L AS orders, 1 AS _all")
+    whole = g.unionByName(zero).groupBy("city", "_all")
+    return whole.agg(F.max("customers").alias("customers"), F.max("orders").alias("orders")).select(
         F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("city")).alias("city"),
         F.col("customers").cast("bigint"),
         F.col("orders").cast("bigint"),
@@ -220,7 +223,7 @@ def catalogue_price_drift(curated: DataFrame, dim: DataFrame) -> DataFrame:
         F.sum(F.col("price").cast("decimal(28,6)")).alias("_sum"),
     )
     mean = (F.col("_sum").cast("double") / F.col("priced_orders").cast("double"))
-    side = broadcast_if_small(dim.select("product_id", F.col("standard_price").alias("list_price")))
+    side = dim.select("product_id", F.col("standard_price").alias("list_price"))
     joined = charged.join(side, "product_id", "left")
     list_price = F.when(F.col("list_price") > 0, F.col("list_price"))
     return joined.select(

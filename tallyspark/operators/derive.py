@@ -25,9 +25,10 @@ def mask_pii(df: DataFrame, masks: Mapping[str, str] = DEFAULT_MASKS) -> DataFra
 
 def add_revenue(df: DataFrame) -> DataFrame:
     """price * quantity * (1 - discount), left to right in double precision,
-    rounded to cents half to even; NULL price gives NULL revenue."""
+    rounded to cents half to even.  A NULL price, and a result that is infinite or
+    too large for the revenue type, give NULL."""
     raw = F.col("price") * F.col("quantity") * (F.lit(1.0) - F.col("discount"))
-    return df.withColumn("revenue", round_half_even(raw, 2).cast(REVENUE_TYPE))
+    return df.withColumn("revenue", round_half_even(raw, 2).try_cast(REVENUE_TYPE))
 
 
 def add_calendar_columns(df: DataFrame, col: str = "transaction_date") -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import standardize
 from tallyspark.options import CurateOptions
-from tallyspark.session import broadcast_if_small
 
 
 def prepare_dimension(catalogue: DataFrame) -> DataFrame:
@@ -47,7 +46,6 @@ def join_dimension(
     """Left join ``dim`` on ``product_id`` and add ``matched``; the dimension
     is broadcast when its row count is within the option's limit."""
     side = dim.withColumn("matched", F.lit(True))
-    side = broadcast_if_small(side, options.max_broadcast_rows)
     out = df.join(side, "product_id", "left")
     return out.withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))
 
@@ -88,7 +86,7 @@ def unmatched_products(curated: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     An anti join against the catalogue's distinct ids (broadcast when small);
     nothing is removed from the curated table."""
-    ids = broadcast_if_small(catalogue.select("product_id").distinct())
+    ids = catalogue.select("product_id").distinct()
     orphans = curated.join(ids, "product_id", "left_anti")
     return (
         orphans.groupBy("product_id")
@@ -103,7 +101,7 @@ def unmatched_products(curated: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def add_standard_price(curated: DataFrame, dim: DataFrame) -> DataFrame:
     """Catalogue list price beside the charged price, and their difference."""
-    side = broadcast_if_small(dim.select("product_id", "standard_price"))
+    side = dim.select("product_id", "standard_price")
     out = curated.join(side, "product_id", "left")
     return out.withColumn("price_gap", F.col("price") - F.col("standard_price"))
 
@@ -111,7 +109,7 @@ def add_standard_price(curated: DataFrame, dim: DataFrame) -> DataFrame:
 def reconcile_attributes(curated: DataFrame, dim: DataFrame) -> DataFrame:
     """Replace a product name or category that disagrees with the catalogue's
     (standardised) value and flag each change; unmatched rows keep theirs."""
-    side = broadcast_if_small(
+    side = (
         dim.select(
             "product_id",
             standardize(F.col("product_name_ref")).alias("_name_ref"),

@@ -89,21 +89,31 @@ def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def duplicate_keys_by_source(stacked: DataFrame, key: str = "transaction_id") -> DataFrame:
+def duplicate_keys_by_source(
+    stacked: DataFrame, key: str = "transaction_id", sources: Sequence[str] = FEED_SOURCES
+) -> DataFrame:
     """duplicate_key_count per source and for all sources stacked, in one
-    rollup: ``table_name`` is the source, or ``stacked`` for the total."""
+    rollup: ``table_name`` is the source, or ``stacked`` for the total.  Listed
+    sources without rows count 0."""
     g = stacked.rollup("source").agg(
         F.count("*").alias("rows"),
         F.count_distinct(F.struct(F.col(key))).alias("_distinct"),
         F.grouping("source").alias("_all"),
     )
-    return g.select(
+    counted = g.select(
         F.when(F.col("_all") == 1, F.lit("stacked")).otherwise(F.col("source")).alias(
             "table_name"
         ),
-        F.lit(key).alias("key_column"),
-        F.col("rows").cast("bigint"),
-        (F.col("rows") - F.col("_distinct")).cast("bigint").alias("duplicate_keys"),
+        "rows",
+        (F.col("rows") - F.col("_distinct")).alias("duplicate_keys"),
+    )
+    empty = _sources_frame(stacked.sparkSession, [*sources, "stacked"]).select(
+        F.col("source").alias("table_name"), F.lit(0).alias("rows"), F.lit(0).alias("duplicate_keys")
+    )
+    return counted.unionByName(empty).groupBy("table_name").agg(
+        F.first(F.lit(key)).alias("key_column"),
+        F.max("rows").cast("bigint").alias("rows"),
+        F.max("duplicate_keys").cast("bigint").alias("duplicate_keys"),
     )
 
 

@@ -110,8 +110,16 @@ def revenue_by_quarter(curated: DataFrame) -> DataFrame:
     return sort_report(grouped_measures(curated, ["year", "quarter"]), None, ["year", "quarter"])
 
 
-# Largest number of matrix columns discovered from the data.
-MAX_PIVOT_VALUES = 10_000
+def _column_names(categories: Sequence[str]) -> list[str]:
+    """Each category as a column name; one that differs from an earlier column in
+    case at most gets an addition."""
+    taken, names = {"city"}, []
+    for name in categories:
+        while name.lower() in taken:
+            name += " (category)"
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def city_category_matrix(
@@ -129,21 +137,25 @@ def city_category_matrix(
         shared_dir(curated.sparkSession)
         cells = cells.checkpoint(eager=True)
         found = cells.where(F.col("category").isNotNull()).select("category").distinct()
-        categories = [r[0] for r in found.limit(MAX_PIVOT_VALUES + 1).collect()]
-        if len(categories) > MAX_PIVOT_VALUES:
-            raise ValueError(
-                f"more than {MAX_PIVOT_VALUES} categories; pass the category list explicitly"
-            )
+        # these become the columns of the result, so they are no more than its schema
+        categories = [r[0] for r in found.collect()]
+        cells = cells.where(F.col("category").isNotNull())
+    else:
+        cells = cells.where(F.col("category").isin(list(categories)))
     cats = sorted(categories)
     pivoted = (
-        cells.where(F.col("category").isin(cats))
-        .groupBy("city")
+        cells.groupBy("city")
         .pivot("category", cats)
         .agg(F.sum("revenue").cast(TOTAL_TYPE))
     )
-    filled = pivoted.select(
+    # columns are addressed by place: a category may hold any character
+    placed = pivoted.toDF("city", *[f"_{at}" for at in range(len(cats))])
+    filled = placed.select(
         "city",
-        *[F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(TOTAL_TYPE)).alias(c) for c in cats],
+        *[
+            F.coalesce(F.col(f"_{at}"), F.lit(0).cast(TOTAL_TYPE)).alias(name)
+            for at, name in enumerate(_column_names(cats))
+        ],
     )
     return filled.orderBy(F.col("city").asc_nulls_last())
 

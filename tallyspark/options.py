@@ -20,17 +20,12 @@ class CurateOptions:
 
     ``dedupe_dimension``: reduce the catalogue to its last row per product id
     before enrichment; ``False`` lets a repeated id multiply transactions.
-
-    ``max_broadcast_rows``: count the catalogue side and hint a broadcast when
-    it is at most this many rows; ``None`` leaves the choice to Spark's
-    size estimate and runtime check.
     """
 
     missing_text: str | None = None
     date_layouts: tuple[str, ...] = DEFAULT_DATE_LAYOUTS
     date_time: bool = True
     dedupe_dimension: bool = True
-    max_broadcast_rows: int | None = None
 
     @classmethod
     def as_written(cls) -> CurateOptions:

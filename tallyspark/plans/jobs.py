@@ -10,6 +10,7 @@ inputs never mix.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tallyspark.operators.dedup import (
     drop_exact_duplicates as _drop_exact_duplicates,
     keep_first_by_key,
 )
-from tallyspark.operators.derive import mask_pii as _mask_pii
+from tallyspark.operators.derive import mask_pii as _mask_pii, select_curated
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
 from tallyspark.plans.curate import curate
@@ -79,6 +80,22 @@ def output_root(spark: SparkSession, job: str, root: str) -> str:
     return f"{job_dir(spark, job)}/{key}-{code_fingerprint()}"
 
 
+def state_root(spark: SparkSession, job: str, root: str, tables: Sequence[str]) -> str:
+    """Default state folder of a streaming job.  It is also keyed by the names, sizes
+    and times of the tables' files, so replaced inputs never meet old state."""
+    files = None
+    for table in tables:
+        found = (
+            spark.read.parquet(f"{root}/{table}.parquet")
+            .select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+            .distinct()
+        )
+        files = found if files is None else files.union(found)
+    version = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    key = hashlib.sha1(repr(tuple(version)).encode()).hexdigest()[:12]
+    return f"{output_root(spark, job, root)}/{key}"
+
+
 # --- loading and deduplication -------------------------------------------
 
 
@@ -504,7 +521,8 @@ def publish_curated_partitioned(
         target,
         partition_by={"curated_transactions": ("year", "month")},
     )
-    stored = publish.reload_published(spark, target, "curated_transactions", run)
+    # partition columns come last on reload; the curated order is restored
+    stored = select_curated(publish.reload_published(spark, target, "curated_transactions", run))
     return stored.groupBy("year", "month").agg(
         F.count("*").cast("bigint").alias("rows"), reports.revenue_total().alias("revenue")
     ).orderBy("year", "month")
@@ -544,7 +562,7 @@ def stream_curate_transactions(
 ) -> DataFrame:
     """Curate both feeds as file streams; the curated table when the files
     available now are processed (a rerun resumes from the checkpoint)."""
-    target = out_root or output_root(spark, "stream_curate", root)
+    target = out_root or state_root(spark, "stream_curate", root, (*FEED_TABLES, "product_details"))
     store = curate_stream(spark, root, FEED_FILES, catalogue(spark, root), target)
     return store.curated(stacked_feeds(spark, root))
 
@@ -553,7 +571,7 @@ def stream_monthly_revenue(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:
     """Monthly revenue and orders kept current from the feed streams."""
-    target = out_root or output_root(spark, "stream_monthly", root)
+    target = out_root or state_root(spark, "stream_monthly", root, (*FEED_TABLES, "product_details"))
     store = curate_stream(
         spark, root, FEED_FILES, catalogue(spark, root), target, track_monthly=True
     )
@@ -564,6 +582,6 @@ def stream_ingest_workbooks(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:
     """Decode workbook uploads as a stream; the loaded rows afterwards."""
-    target = out_root or output_root(spark, "stream_workbooks", root)
+    target = out_root or state_root(spark, "stream_workbooks", root, ["branch_workbooks"])
     store = ingest_stream(spark, root, "branch_workbooks.parquet", target)
     return store.loaded(uploads(spark, root))

@@ -1,14 +1,15 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: shared work folders and reads of paths that may be missing."""
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,18 +56,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyspark/{name}/run-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """The small side of a join, left to Spark's size-checked join choice.
-
-    Spark broadcasts a side whose estimated size is below
-    ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution,
-    re-checks the real size at runtime; beyond it the join is a shuffle
-    (sort-merge) join.  With ``max_rows`` the side is counted first and
-    hinted for broadcast only when it holds at most that many rows - use it
-    where the estimate is unreliable, at the cost of one extra job.
-    """
-    if max_rows is None:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The frame that ``read`` gives, or None if its path does not exist.  Any other
+    error is raised: a store that can't be read just now is not an empty one."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -27,18 +27,16 @@ def feed_stream(
     folder: str,
     file_glob: str,
     source: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming feed in the stacked layout (``source, record_no`` and the
     sixteen feed columns).  The stored column names are taken from the files
     already present and normalised like a batch read."""
-    stored = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    raw = (
-        spark.readStream.schema(stored)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    path = f"{folder}/{file_glob}"  # one file, or the folder of a table of part files
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(path)
     typed = conform(raw, FEED_SCHEMA, REQUIRED_FEED_COLUMNS)
     return typed.select(F.lit(source).alias("source"), "record_no", *FEED_COLUMNS)
 
