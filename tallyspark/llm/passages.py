@@ -36,7 +36,7 @@ from tallyspark.llm import words
 from tallyspark.llm.tables import text_volume
 
 #: Bytes of text per block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Rows of the sketch, and cells per row for each word of the corpus.
 SKETCH_ROWS = 2
 CELLS_PER_WORD = 4
@@ -76,7 +76,7 @@ class _Block:
         self.ids = self.table["doc_id"].fill_null(_LAST).to_numpy()
         hashes, first = [], [0]
         for batch in self.table.select(["text"]).to_batches():
-            for part in words.slices(batch, "text", 2 << 20):
+            for part in words.slices(batch, "text"):
                 data, offsets = words.text_bytes(part["text"])
                 starts, ends, begin = words.find_words(data, offsets)
                 hashes.append(words.hash_spans(data, starts, ends))

@@ -148,7 +148,7 @@ def text_of_word(first_word: np.ndarray) -> np.ndarray:
 
 
 def slices(
-    batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20, max_rows: int = 4096
+    batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20, max_rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:
     """Consecutive row ranges of a batch whose texts hold about ``max_bytes``
     together (a longer text stands alone), so that memory stays bounded."""
