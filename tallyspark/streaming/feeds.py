@@ -33,7 +33,11 @@ def feed_stream(
     sixteen feed columns).  The stored column names are taken from the files
     already present and normalised like a batch read."""
     path = f"{folder}/{file_glob}"  # one file, or the folder of a table of part files
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    present = spark.read.parquet(path)
+    reader = spark.readStream.schema(present.schema)
+    if any(file.endswith(f"/{file_glob}") for file in present.inputFiles()):
+        # streams read folders only, so a single file is picked out of its folder
+        reader, path = reader.option("pathGlobFilter", file_glob), folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(path)
