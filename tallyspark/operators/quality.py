@@ -16,6 +16,7 @@ from tallyspark.functions.numeric import round_half_even
 from tallyspark.options import CurateOptions
 from tallyspark.operators.clean import parse_dates
 from tallyspark.operators.dedup import null_safe_join
+from tallyspark.operators.ranks import values_at_ranks
 from tallyspark.schema import (
     CURATED_COLUMNS,
     EMAIL_MASK,
@@ -23,6 +24,7 @@ from tallyspark.schema import (
     FEED_SOURCES,
     PHONE_MASK,
 )
+from tallyspark.session import shared_dir
 
 NUMERIC_MEASURES = ("price", "quantity", "discount")
 
@@ -134,18 +136,32 @@ def numeric_summary(
     """Count, mean, sample deviation, min, interpolated quartiles and max per
     source and numeric column (NULLs ignored).
 
-    Quartiles use Spark's exact ``percentile``, whose buffer holds one entry
-    per distinct value and combines on the map side."""
+    Quartiles are interpolated between the values at the ranks around them,
+    which are found without gathering a column's values in one task."""
+    shared_dir(stacked.sparkSession)
     long = _long_measures(stacked, columns)
-    g = long.groupBy("source", "column_name").agg(
+    groups = ["source", "column_name"]
+    g = long.groupBy(*groups).agg(
         F.count("value").alias("count"),
         _mean("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
+    ).checkpoint()
+    places = [(F.col("count") - 1) * F.lit(part) for part in (0.25, 0.5, 0.75)]
+    ranks = F.array_distinct(F.array(*[edge(at) + 1 for at in places for edge in (F.floor, F.ceil)]))
+    wanted = g.where(F.col("count") > 0).select(*groups, F.explode(ranks).alias("rank"))
+    found = values_at_ranks(long, groups, "value", wanted).groupBy(*groups).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_at")
     )
-    return _summary_columns(g)
+
+    def between(at: Column) -> Column:
+        low, high = F.floor(at), F.ceil(at)
+        below, above = F.col("_at")[low + 1], F.col("_at")[high + 1]
+        return F.when(below == above, below).otherwise((high - at) * below + (at - low) * above)
+
+    quartiles = F.array(*[between(at) for at in places])
+    return _summary_columns(g.join(found, groups, "left").withColumn("_q", quartiles))
 
 
 def approx_numeric_summary(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_day_first
-from tallyspark.operators import dashboard, kpis, quality, reports
+from tallyspark.operators import customers, dashboard, kpis, quality, reports
 from tallyspark.operators.clean import (
     drop_missing_keys as _drop_missing_keys,
     fill_defaults as _fill_defaults,
@@ -30,6 +30,7 @@ from tallyspark.operators.dedup import (
 from tallyspark.operators.derive import mask_pii as _mask_pii, select_curated
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
+from tallyspark.plans import branches
 from tallyspark.plans.curate import curate
 from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
 from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
@@ -455,6 +456,21 @@ def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.customer_repeat_rate(curated_frame(spark, root))
 
 
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every identified customer."""
+    return customers.customer_value_scores(curated_frame(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month still buy in later months."""
+    return customers.customer_cohort_retention(curated_frame(spark, root))
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the same customers buy."""
+    return customers.product_affinity(curated_frame(spark, root))
+
+
 def catalogue_price_drift(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.catalogue_price_drift(curated_frame(spark, root), dimension(spark, root))
 
@@ -552,6 +568,28 @@ def curate_branch_uploads(spark: SparkSession, root: str) -> DataFrame:
     return curate(rows, catalogue(spark, root))
 
 
+def inbox(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/branch_inbox.parquet")
+
+
+def receive_branch_uploads(
+    spark: SparkSession, root: str, out_root: str | None = None
+) -> DataFrame:
+    """Load the branch uploads that can be read; what became of each.  Data rows and
+    rejected uploads are published as tables."""
+    files, rows = workbooks.receive_uploads(inbox(spark, root))
+    rejected = files.where("status = 'rejected'").drop("data_rows")
+    target = out_root or output_root(spark, "received", root)
+    publish.publish_tables(spark, {"upload_rows": rows, "rejected_uploads": rejected}, target)
+    return files
+
+
+def branch_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per branch, and its files that could not be used."""
+    files, rows = workbooks.receive_uploads(inbox(spark, root))
+    return branches.branch_sales(files, rows, catalogue(spark, root))
+
+
 # --- streaming --------------------------------------------------------------
 
 FEED_FILES = (("retail_feed1.parquet", "retail_data1"), ("retail_feed2.parquet", "retail_data2"))
