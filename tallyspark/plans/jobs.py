@@ -30,7 +30,7 @@ from tallyspark.operators.dedup import (
 from tallyspark.operators.derive import mask_pii as _mask_pii, select_curated
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
-from tallyspark.plans import branches
+from tallyspark.plans import branches, restatement
 from tallyspark.plans.curate import curate
 from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
 from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
@@ -410,6 +410,12 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_revenue(curated_frame(spark, root))
 
 
+def restate_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue as known at its close, against today's."""
+    runs = spark.read.parquet(f"{root}/export_runs.parquet")
+    return restatement.restate_monthly_revenue(stacked_feeds(spark, root), catalogue(spark, root), runs)
+
+
 def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_quarter(curated_frame(spark, root))
 
