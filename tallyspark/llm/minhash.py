@@ -48,8 +48,8 @@ BITS = 2
 #: Standard deviations that an estimate may lie below the limit.
 TOLERANCE = 5
 #: Documents on each side of a tile, and rows that one call handles, about.
-TILE = 2048
-GROUP_ROWS = 20_000
+TILE = 1024
+GROUP_ROWS = 5_000
 
 _FACTORS = words.mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = (
@@ -270,7 +270,9 @@ def _mixed_keys(members: DataFrame, light: DataFrame, components: DataFrame) ->
 def _in_tiles(mixed: DataFrame) -> DataFrame:
     """Every outside document meets every member of its key in one tile.  Tiles are
     dealt into groups of about ``GROUP_ROWS`` rows."""
-    groups = mixed.count() // GROUP_ROWS + 1
+    # each document is in every tile of its row, one outside also in those of its column
+    in_tiles = F.col("tiles") * F.when(F.col("outside"), 2).otherwise(1)
+    groups = (mixed.agg(F.sum(in_tiles).alias("n")).first()["n"] or 0) // GROUP_ROWS + 1
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1).cast("array<long>"))
     asked = mixed.where("outside").withColumn("x", own).withColumn("y", every)
