@@ -24,28 +24,31 @@ from tallyspark.llm.tables import stored
 WINDOW = 3
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """``document`` (sorts like documents do), place of the window, the covered
-    lines, and the hash of the window."""
-    numbered = F.filter(
+def _filled_lines(text: str) -> Column:
+    """The lines that are not blank, each with its number ``at`` in the text."""
+    return F.filter(
         F.transform(
-            F.split("text", "\n"),
+            F.split(text, "\n"),
             lambda line, at: F.struct(at.alias("at"), F.trim(F.replace(line, F.lit("\r"))).alias("line")),
         ),
         lambda item: item["line"] != "",
     )
+
+
+def _windows(docs: DataFrame) -> DataFrame:
+    """``document`` (sorts like documents do), ``start`` (which of its filled lines
+    comes first) and the hash of the window."""
     lines = docs.select(
         F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("row")).alias(
             "document"
         ),
-        numbered.alias("lines"),
+        _filled_lines("text").alias("lines"),
     ).where(F.size("lines") >= WINDOW)
 
     def window(start: Column) -> Column:
-        inside = [F.get("lines", start + k) for k in range(WINDOW)]
-        text = [item["line"] for item in inside]
+        text = [F.get("lines", start + k)["line"] for k in range(WINDOW)]
         return F.struct(
-            F.array(*[item["at"] for item in inside]).alias("covers"),
+            start.alias("start"),
             F.xxhash64(*text).alias("hash"),
             F.xxhash64(F.lit(1), *reversed(text)).alias("check"),
         )
@@ -55,19 +58,19 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, covered): the line numbers to remove from each document."""
+    """(doc_id, row, starts): where repetitions start, counted in filled lines."""
     windows = stored(_windows(docs), "line-windows")
     first = (
         windows.groupBy("hash", "check")
-        .agg(F.min(F.struct("document", "covers")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("document", "start")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return (
         windows.join(first, ["hash", "check"])
-        .where(F.struct("document", "covers") != F.col("first"))
+        .where(F.struct("document", "start") != F.col("first"))
         .groupBy("document")
-        .agg(F.array_distinct(F.flatten(F.collect_list("covers"))).alias("covered"))
-        .select("document.doc_id", "document.row", "covered")
+        .agg(F.collect_list("start").alias("starts"))
+        .select("document.doc_id", "document.row", "starts")
     )
 
 
@@ -75,14 +78,24 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, ``text`` without repeated lines, and a
     new column ``removed_lines``.  A document of repeated lines only is left empty."""
     covered = stored(repeated_lines(docs), "repeated-lines").select(
-        F.struct("doc_id", "row").alias("_repeated"), "covered"
+        F.struct("doc_id", "row").alias("_repeated"), "starts"
     )
     keyed = docs.select(
         F.struct(*docs.columns).alias("_document"),
         F.struct("doc_id", F.xxhash64("text").alias("row")).alias("_key"),
     )
-    joined = keyed.join(covered, F.expr("_key <=> _repeated"), "left").select(
-        "_document", "covered", F.split("_document.text", "\n").alias("lines")
+    inside = F.flatten(
+        F.transform("starts", lambda start: F.sequence(start, start + F.lit(WINDOW - 1)))
+    )
+    filled = F.when(F.col("starts").isNotNull(), _filled_lines("_document.text")["at"])
+    joined = (
+        keyed.join(covered, F.expr("_key <=> _repeated"), "left")
+        .select("_document", filled.alias("filled"), F.array_distinct(inside).alias("inside"))
+        .select(
+            "_document",
+            F.transform("inside", lambda place: F.get("filled", place)).alias("covered"),
+            F.split("_document.text", "\n").alias("lines"),
+        )
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     text = F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")
