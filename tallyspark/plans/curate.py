@@ -20,6 +20,8 @@ the first copy of a transaction is never a repeat, so keep-first removes them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +59,15 @@ def reference_side(catalogue: DataFrame, options: CurateOptions) -> DataFrame:
 
 
 def annotate_winners(
-    winners: DataFrame, catalogue: DataFrame, options: CurateOptions = CurateOptions()
+    winners: DataFrame,
+    catalogue: DataFrame,
+    options: CurateOptions = CurateOptions(),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Steps 2 to 8 on rows that are already one per transaction id, keeping
     every row: ``passed`` tells whether it survives the key, date and
-    quantity checks.  Keeps ``record_no`` beside the curated columns."""
+    quantity checks.  Keeps ``record_no`` and the columns in ``keep`` beside the
+    curated ones."""
     keys_ok = (
         F.col("transaction_id").isNotNull()
         & F.col("customer_id").isNotNull()
@@ -79,7 +85,7 @@ def annotate_winners(
     )
     enriched = backfill_attributes(cleaned.withColumn("passed", passed), options)
     out = add_calendar_columns(add_revenue(mask_pii(enriched)))
-    return select_curated(out, (*CURATED_COLUMNS, "record_no", "passed"))
+    return select_curated(out, (*CURATED_COLUMNS, "record_no", "passed", *keep))
 
 
 def curate_winners(

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_day_first
-from tallyspark.operators import customers, dashboard, kpis, quality, reports
+from tallyspark.operators import customers, dashboard, forecast, kpis, quality, reports
 from tallyspark.operators.clean import (
     drop_missing_keys as _drop_missing_keys,
     fill_defaults as _fill_defaults,
@@ -30,7 +31,7 @@ from tallyspark.operators.dedup import (
 from tallyspark.operators.derive import mask_pii as _mask_pii, select_curated
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
-from tallyspark.plans import branches, restatement
+from tallyspark.plans import branches, recovery, restatement, star
 from tallyspark.plans.curate import curate
 from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
 from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
@@ -477,6 +478,16 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return customers.product_affinity(curated_frame(spark, root))
 
 
+def forecast_category_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per category for the next three months, and a test on the last three."""
+    return forecast.forecast_category_orders(curated_frame(spark, root))
+
+
+def recover_lost_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that curation loses though one of their records could be used."""
+    return recovery.recover_lost_transactions(stacked_feeds(spark, root), catalogue(spark, root))
+
+
 def catalogue_price_drift(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.catalogue_price_drift(curated_frame(spark, root), dimension(spark, root))
 
@@ -500,6 +511,43 @@ def publish_tables(spark: SparkSession, root: str, out_root: str | None = None)
     return publish.published_counts(spark, target, run)
 
 
+def publish_csv_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the ten dashboard tables as CSV; the curated table as read back.  The
+    checks of that table, and the rows of all ten as read back, are published beside
+    them."""
+    target = out_root or output_root(spark, "dashboard_csv", root)
+    parquet = output_root(spark, "dashboard", root)
+    source = publish_dashboard(spark, stacked_feeds(spark, root), catalogue(spark, root), parquet)
+    tables = {
+        name: publish.reload_published(spark, parquet, name, source)
+        for name in publish.published_tables(spark, parquet, source)
+    }
+    run = publish.publish_tables(spark, tables, target, fmt="csv")
+    reloaded = {
+        name: publish.reload_published(spark, target, name, run, "csv", df.schema)
+        for name, df in tables.items()
+    }
+    rows = [
+        df.select(F.lit(name).alias("table_name"), F.hash("*").alias("row"))
+        for name, df in reloaded.items()
+    ]
+    counts = reduce(DataFrame.union, rows).groupBy("table_name").agg(F.count("*").alias("rows"))
+    checks = quality.validate_curated(reloaded["curated_transactions"])
+    publish.publish_tables(spark, {"validation": checks, "reloaded_rows": counts}, f"{target}-checks")
+    return reloaded["curated_transactions"]
+
+
+def publish_star_schema(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish sales, products, customers, cities and days for the dashboard's data
+    model; rows of each table and the sales that it matches."""
+    target = out_root or output_root(spark, "star", root)
+    regions = load_city_regions(spark, f"{root}/city_regions.parquet")
+    run = star.publish_star_schema(
+        spark, curated_frame(spark, root), catalogue(spark, root), regions, target
+    )
+    return star.star_summary(spark, target, run)
+
+
 def validate_curated(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish the dashboard tables, then check the curated table as read
     back from storage."""

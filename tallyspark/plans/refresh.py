@@ -114,7 +114,7 @@ def report_totals(curated: DataFrame, totals: DataFrame | None = None) -> DataFr
             ).select(F.lit(name).alias("report"), "revenue", "orders")
         )
     matrix = reports.city_category_matrix(curated)
-    cells = [F.col(f"`{c}`") for c in matrix.columns if c != "city"]
+    cells = [F.col("`" + c.replace("`", "``") + "`") for c in matrix.columns if c != "city"]
     cell_sum = sum(cells, F.lit(0).cast(TOTAL_TYPE)) if cells else F.lit(0).cast(TOTAL_TYPE)
     sums.append(
         matrix.agg(F.sum(cell_sum).cast(TOTAL_TYPE).alias("revenue")).select(
