@@ -2,14 +2,18 @@
 
 ``find_personal_data`` finds e-mail addresses, IP addresses, card numbers and
 phone numbers in whole texts.  It then measures over the whole corpus how much
-each term near such an entity reveals about it: with PMI the pointwise mutual
-information of entity and term and IC the information content of the entity,
+each term that shares documents with such an entity reveals about it: with PMI the
+pointwise mutual information of entity and term and IC the information content of
+the entity,
 
     disclosure = PMI(entity, term) / IC(entity) = 1 - log P(entity | term) / log P(entity)
 
-where probabilities are shares of the corpus' words.  It is 1 for a term that
-occurs nowhere but beside the entity.  Terms above a threshold become further
-spans, wherever they stand beside that entity.  ``sanitise`` rewrites texts.
+where probabilities are shares of documents.  It is 1 for a term that occurs in no
+document without the entity.  Terms above a threshold become further spans wherever
+they stand, also in documents that lack the entity.  ``sanitise`` rewrites texts.
+
+A term is a word in lower case without the punctuation around it; its span covers
+the whole word.
 
 Everything is built from Spark's own functions.  Positions count code points,
 ends are exclusive.  A NULL or empty text has no spans; rows that agree in id
@@ -38,15 +42,13 @@ PATTERNS = {
 #: Every match of a kind holds these characters; other texts are not searched.
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-_WORD = r"[^\x20\x09-\x0D]+"
-_SPANS = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
-
-#: Characters on each side of an entity in which terms count as beside it.
-CONTEXT_CHARS = 60
+_SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
+_TERMS = "array<struct<start:bigint,end:bigint,disclosure:double>>"
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„‘’‚«»‹›…–—¿¡"
 
 
-def _labelled(kind: str, span: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), span.alias("span"))
+def _entity(kind: str, span: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), span["value"].alias("value"))
 
 
 def _written(kind: str, span: Column) -> Column:
@@ -76,7 +78,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _locate(df: DataFrame, searches: dict[str, tuple[str, str]]) -> DataFrame:
     """Add, for each name, the matches of a pattern in a text column, with
-    positions and the characters around them.
+    positions.
 
     Spark returns matches without positions.  Those follow from the lengths of
     the pieces between the matches, summed up from the start of the text.
@@ -100,7 +102,6 @@ def _locate(df: DataFrame, searches: dict[str, tuple[str, str]]) -> DataFrame:
         pieces = F.arrays_zip(
             F.col(f"{name}_found").alias("value"),
             F.col(f"{name}_gaps").alias("before"),
-            F.expr(f"slice({name}_gaps, 2, size({name}_gaps))").alias("after"),
         )
 
         def step(done: Column, piece: Column) -> Column:
@@ -110,8 +111,6 @@ def _locate(df: DataFrame, searches: dict[str, tuple[str, str]]) -> DataFrame:
                 start.alias("start"),
                 end.alias("end"),
                 piece["value"].alias("value"),
-                F.right(piece["before"], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(piece["after"], F.lit(CONTEXT_CHARS)).alias("after"),
             )
             keep = _valid(name, piece["value"])
             return F.struct(
@@ -138,77 +137,98 @@ def find_patterns(docs: DataFrame) -> DataFrame:
     return _locate(rows, {kind: ("text", PATTERNS[kind]) for kind in KINDS}).drop("text")
 
 
-def _terms_beside(entities: DataFrame) -> DataFrame:
-    """Whole words within the context of each entity, with their positions."""
-    placed = _locate(entities, {"left": ("before", _WORD), "right": ("after", _WORD)})
-    cut = F.lit(CONTEXT_CHARS)
+def _words(text: str) -> Column:
+    """The pieces of a text between single white-space characters."""
+    spaced = F.col(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.split(spaced, " ")
+
 
-    def words(side: str, text: str, origin: Column, whole: Column) -> Column:
-        return F.transform(
-            F.filter(side, whole),
-            lambda w: F.struct(
-                F.lower(w["value"]).alias("term"),
-                (origin + w["start"]).alias("start"),
-                (origin + w["end"]).alias("end"),
-            ),
-        )
+def _term(word: Column) -> Column:
+    return F.lower(F.btrim(word, F.lit(_PUNCTUATION)))
 
-    before = words(
-        "left",
-        "before",
-        F.col("start") - F.char_length("before"),
-        lambda w: (w["start"] > 0) | (F.char_length("before") < cut),
-    )
-    after = words(
-        "right",
-        "after",
-        F.col("end"),
-        lambda w: (w["end"] < cut) | (F.char_length("after") < cut),
-    )
-    return placed.select("row", "kind", "value", F.inline(F.concat(before, after)))
+
+def _document_terms(rows: DataFrame) -> DataFrame:
+    """Each row with every different term of its text, one at a time."""
+    terms = F.explode(F.array_distinct(F.transform(_words("text"), _term)))
+    return rows.select("*", terms.alias("term")).drop("text").where("term <> ''")
 
 
 def disclosing_terms(
-    docs: DataFrame, beside: DataFrame, threshold: float, min_documents: int
+    rows: DataFrame, entities: DataFrame, documents: int, threshold: float, min_documents: int
 ) -> DataFrame:
-    """(kind, value, term, disclosure) of the terms that reveal an entity.
+    """(term, disclosure) of the terms that reveal an entity, with the most that each
+    reveals.
 
-    ``beside`` has the terms near entities.  ``min_documents`` different texts
-    must show term and entity together, so that a single text proves nothing.
+    ``rows`` has the texts and ``entities`` the entities of each, once.
+    ``min_documents`` different rows must show term and entity together, so that a
+    single text proves nothing.
     """
-    together = (
-        beside.groupBy("kind", "value", "term", "row")
-        .agg(F.count_distinct("start").alias("n"))
-        .groupBy("kind", "value", "term")
-        .agg(F.sum("n").alias("near"), F.count("*").alias("documents"))
+    recurring = (
+        entities.groupBy("kind", "value", "row")
+        .agg(F.count("*").alias("n"))
+        .groupBy("kind", "value")
+        .agg(F.sum("n").alias("with_entity"), F.count("*").alias("different"))
+        .where(F.col("different") >= min_documents)
+        .drop("different")
     )
-    entities = together.groupBy("kind", "value").agg(F.sum("near").alias("entity_words"))
-    suspects = together.where(F.col("documents") >= min_documents)
-    spaced = F.col("text")
-    for space in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    counts = (
-        docs.select(F.explode(F.split(spaced, " ")).alias("term"))
-        .where("term <> ''")
-        .groupBy("term")
+    shown = stored(
+        entities.distinct()
+        .join(recurring, ["kind", "value"])
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("kind", "value", "with_entity")).alias("entities")),
+        "recurring-entities",
+    )
+    together = (
+        _document_terms(rows.join(shown, "row"))
+        .select("row", "term", F.inline("entities"))
+        .groupBy("kind", "value", "with_entity", "term", "row")
         .agg(F.count("*").alias("n"))
-        .groupBy(F.lower("term").alias("term"))
-        .agg(F.sum("n").alias("everywhere"))
+        .groupBy("kind", "value", "with_entity", "term")
+        .agg(F.sum("n").alias("together"), F.count("*").alias("different"))
+        .where(F.col("different") >= min_documents)
     )
-    counts = stored(counts, "term-counts")
-    total = counts.agg(F.coalesce(F.sum("everywhere"), F.lit(0)).alias("corpus_words"))
-    words = max(total.first()["corpus_words"], 2)
-    given_term = F.least(F.lit(1.0), F.col("near") / F.col("everywhere"))
-    entity_share = F.least(F.col("entity_words") / F.lit(words), F.lit(0.999999))
+    everywhere = _document_terms(rows).groupBy("term").agg(F.count("*").alias("with_term"))
+    given_term = F.col("together") / F.col("with_term")
+    entity_share = F.least(F.col("with_entity") / F.lit(max(documents, 1)), F.lit(0.999999))
     return (
-        suspects.join(entities, ["kind", "value"])
-        .join(counts, "term")
-        .withColumn("disclosure", 1 - F.log(given_term) / F.log(entity_share))
+        together.join(everywhere, "term")
+        .groupBy("term")
+        .agg(F.max(1 - F.log(given_term) / F.log(entity_share)).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
-        .select("kind", "value", "term", "disclosure")
     )
 
 
+def mark_terms(rows: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(row, terms): every place of a revealing term, for the rows that have any."""
+    known = (
+        _document_terms(rows)
+        .join(revealing, "term")
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("known"))
+    )
+
+    def look_up(word: Column) -> Column:
+        return F.struct(
+            F.char_length(word).alias("length"), F.col("known")[_term(word)].alias("disclosure")
+        )
+
+    def step(done: Column, word: Column) -> Column:
+        end = done["at"] + word["length"]
+        span = F.struct(done["at"].alias("start"), end.alias("end"), word["disclosure"])
+        return F.struct(
+            (end + 1).alias("at"),
+            F.when(word["disclosure"].isNotNull(), F.concat(done["terms"], F.array(span)))
+            .otherwise(done["terms"])
+            .alias("terms"),
+        )
+
+    none = F.expr(f"named_struct('at', 0L, 'terms', cast(array() AS {_TERMS}))")
+    places = F.aggregate(F.transform(_words("text"), look_up), none, step, lambda done: done["terms"])
+    return rows.join(known, "row").select("row", places.alias("terms")).dropDuplicates(["row"])
+
+
 def find_personal_data(
     docs: DataFrame, threshold: float = 0.8, min_documents: int = 3
 ) -> DataFrame:
@@ -216,24 +236,19 @@ def find_personal_data(
     ``terms``, the spans of disclosing terms with their ``disclosure``."""
     patterns = stored(find_patterns(docs), "personal-data")
     kinds = [
-        F.transform(kind, partial(_labelled, kind)) for kind in KINDS
+        F.transform(kind, partial(_entity, kind)) for kind in KINDS
     ]
-    entities = patterns.select("row", F.inline(F.concat(*kinds))).select("row", "kind", "span.*")
-    beside = stored(_terms_beside(entities), "terms-beside")
-    revealing = disclosing_terms(docs, beside, threshold, min_documents)
-    inside = F.struct("start", "end", "disclosure")
-    terms = (
-        beside.join(revealing, ["kind", "value", "term"])
-        .groupBy("row", "start", "end")
-        .agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(inside)).alias("terms"))
+    entities = patterns.select("row", F.inline(F.array_distinct(F.concat(*kinds))))
+    rows = docs.select("text", F.xxhash64("doc_id", "text").alias("row"))
+    revealing = stored(
+        disclosing_terms(rows, entities, patterns.count(), threshold, min_documents),
+        "disclosing-terms",
     )
-    empty = F.expr("cast(array() AS array<struct<start:bigint,end:bigint,disclosure:double>>)")
-    found = patterns.join(terms, "row", "left")
+    found = patterns.join(mark_terms(rows, revealing), "row", "left")
+    empty = F.expr(f"cast(array() AS {_TERMS})")
 
     def stands_alone(term: Column) -> Column:
-        """A word that is part of an entity is no term beside another."""
+        """A word that is part of an entity is no term."""
 
         def overlaps(span: Column) -> Column:
             return (span["start"] < term["end"]) & (term["start"] < span["end"])
