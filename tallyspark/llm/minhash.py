@@ -358,12 +358,24 @@ def _label(signed: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame
 
 
 def remove_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, less those that have a linked
-    document with a smaller id."""
-    groups = group_duplicates(docs, shingle, percent)
-    copies = stored(
-        groups.where("doc_id <> component_id").select("doc_id").distinct(), "removed-copies"
+    """The documents, with all their columns, less all but one row of each component.
+
+    The row with the smallest id stays, one without an id only if none has any.  Here
+    every row is a document of its own, also where ids are repeated or missing.
+    """
+    rows = stored(
+        docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")),
+        "numbered-documents",
     )
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
-
-
+    texts = rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    groups = stored(
+        group_duplicates(texts, shingle, percent)
+        .where("n_shingles > 0")
+        .select(F.col("doc_id").alias("row"), "component_id"),
+        "duplicate-groups",
+    )
+    doc_id = F.col("document.doc_id")
+    order = rows.select("row", F.struct(doc_id.isNull(), doc_id, "row").alias("order"))
+    first = groups.join(order, "row").groupBy("component_id").agg(F.min("order")["row"].alias("row"))
+    copies = stored(groups.join(first, "row", "left_anti").select("row"), "removed-copies")
+    return rows.join(copies, "row", "left_anti").select("document.*")
