@@ -4,7 +4,8 @@ A seed is a mask over consecutive words that looks at some of them and ignores t
 others.  Equal hashes under a mask mean that all words looked at agree, whatever
 stands between them, so a passage is found even if single words were replaced.
 Every hit is verified: the benchmark item is laid along the document at that
-place, and the overlap grows in both directions as long as most words agree.
+place, and the overlap grows in both directions as long as most words agree.  Of an
+item of up to 12 words, three quarters must agree, wherever the others stand.
 
 Words are compared in lower case (A-Z) and without punctuation around them.
 
@@ -12,7 +13,7 @@ Benchmark items are taken in blocks of bounded size.  The hashes of a block are
 sent to all tasks, which look up those of every document; more items mean more
 passes over the documents.  Documents are never shuffled.
 
-NULL or empty texts, on either side, match nothing.  Items shorter than a mask are
+NULL or empty texts, on either side, match nothing.  Items of fewer than 7 words are
 too short to tell a leak from chance and are not searched.  Repeated items are
 reported each under its own id.
 """
@@ -30,6 +31,10 @@ from tallyspark.llm import words
 
 #: Words looked at (1) and ignored (0).
 MASKS = ("11101100111", "11011011011", "10111010111", "1111111")
+#: The same for items of ``SHORTEST`` to ``MIN_OVERLAP`` words: whichever quarter of the
+#: words is replaced, one of these still fits.
+SHORT_MASKS = ("111011", "11001011", "11111", "101111", "11110001", "10100111", "11010101")
+SHORTEST = 7
 #: Benchmark words per pass, the bound of what is sent to a task.
 BLOCK_WORDS = 2_000_000
 MIN_OVERLAP = 12
@@ -75,10 +80,17 @@ class BenchmarkBlock:
     def __init__(self, item_ids: list[int], texts: list[str]):
         self.item_ids = np.array(item_ids, np.int64)
         self.words, self.first = _plain_words(pa.array(texts, pa.string()))
+        lengths = np.diff(self.first)
+        short = np.repeat(lengths <= MIN_OVERLAP, lengths)
+        searched = np.repeat(lengths >= SHORTEST, lengths)
+        self.masks = MASKS + SHORT_MASKS if (short & searched).any() else MASKS
         seeds, places = [], []
-        for mask in MASKS:
+        for mask in self.masks:
             found = _seeds(self.words, mask)
-            inside = np.flatnonzero(words.inside_texts(self.first, len(mask)))
+            wanted = searched & (short if mask in SHORT_MASKS else ~short)
+            inside = np.flatnonzero(
+                words.inside_texts(self.first, len(mask)) & wanted[: len(found)]
+            )
             seeds.append(found[inside])
             places.append(inside)
         seeds, places = np.concatenate(seeds), np.concatenate(places)
@@ -95,7 +107,7 @@ class BenchmarkBlock:
         the largest overlap for each text and item."""
         hashes, first = _plain_words(texts)
         pairs = []
-        for mask in MASKS:
+        for mask in self.masks:
             found = _seeds(hashes, mask)
             at = np.flatnonzero(self.known[found >> self.shift])
             low = np.searchsorted(self.seeds, found[at], "left")
@@ -116,16 +128,23 @@ class BenchmarkBlock:
             begin = max(int(self.first[i]), int(first[t]) - diagonal)
             end = min(int(self.first[i + 1]), int(first[t + 1]) - diagonal)
             same = self.words[begin:end] == hashes[begin + diagonal : end + diagonal]
-            gain = np.where(same, 1, -_PENALTY)
-            right = np.cumsum(gain[p - begin :])
-            left = np.cumsum(gain[: p - begin][::-1])
-            to = p - begin + int(right.argmax()) + 1
-            since = p - begin - (int(left.argmax()) + 1 if len(left) and left.max() > 0 else 0)
-            done[t, i, diagonal] = begin + to
-            agreeing = int(same[since:to].sum())
             length = int(self.first[i + 1] - self.first[i])
-            if to - since < min(MIN_OVERLAP, length) or agreeing < MIN_AGREEMENT * (to - since):
-                continue
+            if length <= MIN_OVERLAP:
+                done[t, i, diagonal] = int(self.first[i + 1])
+                agreeing = int(same.sum())
+                if agreeing < MIN_AGREEMENT * length:
+                    continue
+                since, to = int(same.argmax()), len(same) - int(same[::-1].argmax())
+            else:
+                gain = np.where(same, 1, -_PENALTY)
+                right = np.cumsum(gain[p - begin :])
+                left = np.cumsum(gain[: p - begin][::-1])
+                to = p - begin + int(right.argmax()) + 1
+                since = p - begin - (int(left.argmax()) + 1 if len(left) and left.max() > 0 else 0)
+                done[t, i, diagonal] = begin + to
+                agreeing = int(same[since:to].sum())
+                if to - since < MIN_OVERLAP or agreeing < MIN_AGREEMENT * (to - since):
+                    continue
             found = (to - since, agreeing, begin + since + diagonal - int(first[t]))
             best[t, i] = max(best.get((t, i), found), found)
         for (t, i), (overlap, agreeing, start) in best.items():
