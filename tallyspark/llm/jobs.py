@@ -3,11 +3,12 @@ session and the folder that holds ``documents.parquet`` and its siblings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
     html,
+    language,
     leaks,
     lines,
     minhash,
@@ -91,6 +92,18 @@ def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _held_out() -> Column:
+    """A fifth of all documents, chosen by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of them is never learned from."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _held_out())
+    model = language.fit_languages(docs.where(F.coalesce(~F.col("held_out"), F.lit(True))))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; a fifth of the labels, chosen by id, is never learned."""
     features = stored(quality.with_features(read_table(spark, folder, "documents")), "features")
