@@ -11,7 +11,9 @@ than three lines are not changed, nor are NULL and empty texts.  Rows that agree
 in id and text count as one document.
 
 Windows travel as 128-bit hashes.  A frequent window is reduced to its first
-occurrence before the shuffle, and joined back in parts of any size.
+occurrence before the shuffle, and joined back in parts of any size.  Only documents
+with repeated lines, and a few that a short hash takes for them, meet their repetitions
+in a shuffle; all other texts pass straight through.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 from tallyspark.llm.tables import stored
 
 WINDOW = 3
+#: Short hashes that tell which documents may have repeated lines; all of them fit in memory.
+MARKS = 1 << 20
+#: White space other than line feeds.
+_BLANK = " \t\r\x0b\x0c"
 
 
 def _filled_lines(text: str) -> Column:
@@ -29,7 +35,7 @@ def _filled_lines(text: str) -> Column:
     return F.filter(
         F.transform(
             F.split(text, "\n"),
-            lambda line, at: F.struct(at.alias("at"), F.trim(F.replace(line, F.lit("\r"))).alias("line")),
+            lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(_BLANK)).alias("line")),
         ),
         lambda item: item["line"] != "",
     )
@@ -74,38 +80,56 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(f"{key}.doc_id", f"{key}.row"), F.lit(MARKS))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, ``text`` without repeated lines, and a
     new column ``removed_lines``.  A document of repeated lines only is left empty."""
     covered = stored(repeated_lines(docs), "repeated-lines").select(
         F.struct("doc_id", "row").alias("_repeated"), "starts"
     )
+    marks = covered.select(_mark("_repeated").alias("_mark")).distinct()
     keyed = docs.select(
         F.struct(*docs.columns).alias("_document"),
         F.struct("doc_id", F.xxhash64("text").alias("row")).alias("_key"),
     )
+
+    def marked(how: str) -> DataFrame:
+        return keyed.join(F.broadcast(marks), _mark("_key") == F.col("_mark"), how)
+
+    # one plan at every size: few texts move, so sorting them is never a burden
+    repeated = marked("left_semi").join(covered.hint("merge"), F.expr("_key <=> _repeated"), "left")
+    return _without_repeats(repeated, docs.columns).union(
+        marked("left_anti").select(
+            *[F.col("_document").getField(name).alias(name) for name in docs.columns if name != "removed_lines"],
+            F.lit(0).cast("long").alias("removed_lines"),
+        )
+    )
+
+
+def _without_repeats(repeated: DataFrame, names: list[str]) -> DataFrame:
     inside = F.flatten(
         F.transform("starts", lambda start: F.sequence(start, start + F.lit(WINDOW - 1)))
     )
     filled = F.when(F.col("starts").isNotNull(), _filled_lines("_document.text")["at"])
-    joined = (
-        keyed.join(covered, F.expr("_key <=> _repeated"), "left")
-        .select("_document", filled.alias("filled"), F.array_distinct(inside).alias("inside"))
-        .select(
-            "_document",
-            F.transform("inside", lambda place: F.get("filled", place)).alias("covered"),
-            F.split("_document.text", "\n").alias("lines"),
-        )
+    joined = repeated.select(
+        "_document", filled.alias("filled"), F.array_distinct(inside).alias("inside")
+    ).select(
+        "_document",
+        F.transform("inside", lambda place: F.get("filled", place)).alias("covered"),
+        F.split("_document.text", "\n").alias("lines"),
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     text = F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")
     cleaned = F.when(F.col("covered").isNull(), F.col("_document.text")).otherwise(
-        F.when(F.trim(F.translate(text, "\r\n", "")) == "", "").otherwise(text)
+        F.when(F.btrim(text, F.lit(_BLANK + "\n")) == "", "").otherwise(text)
     )
     removed = F.coalesce(F.when(F.col("covered").isNotNull(), F.size("covered")), F.lit(0))
     columns = [
         cleaned.alias("text") if name == "text" else F.col("_document").getField(name).alias(name)
-        for name in docs.columns
+        for name in names
         if name != "removed_lines"
     ]
     return joined.select(*columns, removed.cast("long").alias("removed_lines"))
