@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_day_first
-from tallyspark.operators import customers, dashboard, forecast, kpis, quality, reports
+from tallyspark.operators import cube, customers, dashboard, discounts, forecast, kpis, matching, persons, quality, reports, resent
 from tallyspark.operators.clean import (
     drop_missing_keys as _drop_missing_keys,
     fill_defaults as _fill_defaults,
@@ -31,11 +31,11 @@ from tallyspark.operators.dedup import (
 from tallyspark.operators.derive import mask_pii as _mask_pii, select_curated
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
-from tallyspark.plans import branches, recovery, restatement, star
+from tallyspark.plans import branches, manual, recovery, restatement, settlement, star
 from tallyspark.plans.curate import curate
 from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
-from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, STANDARDIZED_COLUMNS
-from tallyspark.session import code_fingerprint, job_dir, shared_dir
+from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, MANUAL_SALES_SCHEMA, STANDARDIZED_COLUMNS
+from tallyspark.session import code_fingerprint, job_dir, shared_dir, stored
 from tallyspark.sources import publish, workbooks
 from tallyspark.streaming.feeds import curate_stream
 from tallyspark.streaming.workbooks import ingest_stream
@@ -46,6 +46,7 @@ from tallyspark.sources.tables import (
     load_catalogue,
     load_city_regions,
     load_sources as _load_sources,
+    read_declared,
 )
 
 FEED_TABLES = ("retail_feed1", "retail_feed2")
@@ -417,6 +418,17 @@ def restate_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return restatement.restate_monthly_revenue(stacked_feeds(spark, root), catalogue(spark, root), runs)
 
 
+def settled_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue by latest payment status."""
+    runs = spark.read.parquet(f"{root}/export_runs.parquet")
+    return settlement.settled_revenue(curated_frame(spark, root), stacked_feeds(spark, root), runs)
+
+
+def discount_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much more customers buy of a discounted product, per category."""
+    return discounts.discount_effect(curated_frame(spark, root))
+
+
 def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_quarter(curated_frame(spark, root))
 
@@ -501,6 +513,57 @@ def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+# --- sales written down by hand, and records that belong together -----------
+
+
+def manual_sales(spark: SparkSession, root: str) -> DataFrame:
+    return read_declared(spark, f"{root}/manual_sales.parquet", MANUAL_SALES_SCHEMA, ("sale_id",))
+
+
+def match_misspelt_products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue product that each manual sale without a product id means."""
+    return matching.match_misspelt_products(manual_sales(spark, root), catalogue(spark, root))
+
+
+def sales_resent_under_new_id(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of ids that stand for one sale, in the feeds and in manual sales."""
+    sales = resent.comparable_sales(curated_frame(spark, root), manual_sales(spark, root))
+    return resent.sales_resent_under_new_id(sales)
+
+
+def add_manual_sales(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the curated table, the booked manual sales and those left open as one run,
+    so that a rerun books nothing twice; the status of every manual sale."""
+    target = out_root or output_root(spark, "manual_sales", root)
+    curated = stored(curated_frame(spark, root), "curated")
+    sales = stored(
+        manual.book_manual_sales(manual_sales(spark, root), curated, catalogue(spark, root)), "manual-sales"
+    )
+    tables = {
+        "curated_transactions": curated,
+        "booked_manual_sales": sales.where("status = 'booked'"),
+        "open_manual_sales": sales.where("status <> 'booked'"),
+    }
+    run = publish.publish_tables(spark, tables, target)
+    written = [publish.reload_published(spark, target, name, run) for name in list(tables)[1:]]
+    return reduce(DataFrame.unionByName, written).select("sale_id", "status", "product_id", "price", "revenue")
+
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every customer number of the feeds and manual sales."""
+    contacts = ("customer_id", "customer_name", "email", "phone")
+    feeds, written = stacked_feeds(spark, root), manual_sales(spark, root)
+    return persons.resolve_customers(feeds.select(*contacts).unionByName(written.select(*contacts)))
+
+
+def sales_cube(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish monthly figures that can be combined; every period, city and category
+    from the published figures."""
+    target = out_root or output_root(spark, "sales_cube", root)
+    run = publish.publish_tables(spark, {"monthly_cells": cube.monthly_cells(curated_frame(spark, root))}, target)
+    return cube.sales_cube(publish.reload_published(spark, target, "monthly_cells", run))
+
+
 # --- publishing, validation, the whole refresh ----------------------------
 
 
@@ -565,7 +628,7 @@ def run_retail_refresh(spark: SparkSession, root: str, out_root: str | None = No
         stacked_feeds(spark, root),
         catalogue(spark, root),
         target,
-        profile_root=target + "/profile",
+        profile_root=f"{target}-profile",
     )
 
 

@@ -1,7 +1,7 @@
 -- Curation of the two transaction feeds, step by step, in DuckDB SQL.
 -- Each common table expression is one stage; queries select from the stage
 -- they describe.  Views retail_feed1, retail_feed2, product_details and
--- city_regions hold the raw tables.
+-- city_regions hold the raw tables, manual_sales the sales written down by hand.
 WITH
 feed1 AS (
     SELECT 'retail_data1' AS source, record_no, * EXCLUDE (record_no) FROM retail_feed1
@@ -117,4 +117,55 @@ curated AS (
            strftime(transaction_date, '%b') AS month_name,
            'Q' || CAST(quarter(transaction_date) AS VARCHAR) AS quarter
     FROM enriched
+),
+manual AS (
+    SELECT sale_id, sold_on, customer_id, product_id,
+        CASE WHEN customer_name IN ({tokens}) THEN NULL ELSE customer_name END AS customer_name,
+        CASE WHEN email IN ({tokens}) THEN NULL ELSE email END AS email,
+        CASE WHEN phone IN ({tokens}) THEN NULL ELSE phone END AS phone,
+        CASE WHEN product_name IN ({tokens}) THEN NULL ELSE product_name END AS product_name,
+        CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+        CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity
+    FROM manual_sales
+),
+-- every pair of a written and a catalogue name, compared by groups of three characters
+written_names AS (
+    SELECT DISTINCT product_name AS name FROM manual WHERE product_id IS NULL
+    UNION SELECT product_name_ref FROM dim
+),
+name_keys AS (
+    SELECT name, ' ' || array_to_string(regexp_extract_all(lower(name), '[\p{L}\p{Nd}]+'), ' ') || ' ' AS key
+    FROM written_names WHERE regexp_matches(name, '[\p{L}\p{Nd}]')
+),
+name_groups AS (
+    SELECT name, list_distinct(list_transform(range(1, length(key) - 1), lambda i: substr(key, i, 3))) AS groups
+    FROM name_keys
+),
+similarities AS (
+    SELECT w.name, d.product_id, d.product_name_ref,
+        len(list_intersect(w.groups, c.groups)) AS common,
+        len(w.groups) + len(c.groups) AS both_sizes
+    FROM name_groups w CROSS JOIN name_groups c JOIN dim d ON d.product_name_ref = c.name
+    WHERE w.name IN (SELECT product_name FROM manual WHERE product_id IS NULL)
+),
+matched_names AS (
+    SELECT name, product_id, product_name_ref, common / (both_sizes - common) AS similarity
+    FROM similarities WHERE common / (both_sizes - common) >= 0.4
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY similarity DESC, product_id) = 1
+),
+comparable AS (
+    SELECT 'feeds' AS source, transaction_id AS id, customer_id, price, quantity,
+        CAST(transaction_date AS DATE) AS day, product_id
+    FROM curated
+    UNION ALL
+    SELECT 'manual_sales', sale_id, customer_id, price, quantity, sold_on, product_id FROM manual
+),
+resent AS (
+    SELECT a.source AS first_source, a.id AS first_id, b.source AS second_source, b.id AS second_id,
+        CAST(b.day - a.day AS INTEGER) AS days_apart
+    FROM comparable a JOIN comparable b
+        ON a.customer_id = b.customer_id AND a.price = b.price AND a.quantity = b.quantity
+        AND (a.source, a.id) < (b.source, b.id) AND abs(b.day - a.day) <= 3
+        AND coalesce(a.product_id = b.product_id, TRUE)
+    WHERE a.customer_id <> 10000000001
 )

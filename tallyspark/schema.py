@@ -73,6 +73,22 @@ CITY_REGION_SCHEMA = T.StructType(
     ]
 )
 
+MANUAL_SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_id", T.LongType(), False),
+        T.StructField("sold_on", T.DateType(), True),
+        T.StructField("customer_id", T.LongType(), True),
+        T.StructField("customer_name", T.StringType(), True),
+        T.StructField("email", T.StringType(), True),
+        T.StructField("phone", T.StringType(), True),
+        T.StructField("product_id", T.LongType(), True),
+        T.StructField("product_name", T.StringType(), True),
+        T.StructField("price", T.DoubleType(), True),
+        T.StructField("quantity", T.DoubleType(), True),
+        T.StructField("city", T.StringType(), True),
+    ]
+)
+
 # Source names of the two transaction feeds; they sort in feed priority order.
 FEED_SOURCES = ("retail_data1", "retail_data2")
 

@@ -56,6 +56,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyspark/{name}/run-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet below the shared folder and read it back.
+
+    This cuts the lineage: work that uses the frame several times, or that
+    must survive a lost executor, starts from the written files.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The frame that ``read`` gives, or None if its path does not exist.  Any other
     error is raised: a store that can't be read just now is not an empty one."""

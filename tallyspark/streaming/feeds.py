@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.options import CurateOptions
 from tallyspark.schema import FEED_COLUMNS, FEED_SCHEMA, REQUIRED_FEED_COLUMNS
 from tallyspark.sources.tables import conform
+from tallyspark.streaming.files import table_stream
 from tallyspark.streaming.upsert import CuratedStore
 
 
@@ -32,15 +33,7 @@ def feed_stream(
     """A streaming feed in the stacked layout (``source, record_no`` and the
     sixteen feed columns).  The stored column names are taken from the files
     already present and normalised like a batch read."""
-    path = f"{folder}/{file_glob}"  # one file, or the folder of a table of part files
-    present = spark.read.parquet(path)
-    reader = spark.readStream.schema(present.schema)
-    if any(file.endswith(f"/{file_glob}") for file in present.inputFiles()):
-        # streams read folders only, so a single file is picked out of its folder
-        reader, path = reader.option("pathGlobFilter", file_glob), folder
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(path)
+    raw = table_stream(spark, folder, file_glob, max_files_per_trigger)
     typed = conform(raw, FEED_SCHEMA, REQUIRED_FEED_COLUMNS)
     return typed.select(F.lit(source).alias("source"), "record_no", *FEED_COLUMNS)
 
