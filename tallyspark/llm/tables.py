@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.session import fresh_dir
+from tallyspark import session
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame as Parquet below the shared folder and read it back.
-
-    This cuts the lineage: work that uses the frame several times, or that
-    must survive a lost executor, starts from the written files.
-    """
-    path = fresh_dir(df.sparkSession, f"corpus/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """A written copy of the frame, among the corpus tables of the shared folder."""
+    return session.stored(df, f"corpus/{name}")
 
 
 def text_volume(docs: DataFrame) -> int:
