@@ -104,6 +104,21 @@ def customer_cohort_retention(curated: DataFrame) -> DataFrame:
     )
 
 
+def overdue_customers(purchase_days: DataFrame) -> DataFrame:
+    """Customers who have stayed away for longer than they ever did between two
+    purchases, as of the latest day on which anyone bought.  ``purchase_days`` has one
+    row per ``customer_id`` and ``day``."""
+    latest = purchase_days.agg(F.max("day")).scalar()
+    before = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    return (
+        purchase_days.withColumn("gap", F.date_diff("day", before))
+        .groupBy("customer_id")
+        .agg(F.max("day").alias("last_purchase"), F.max("gap").alias("longest_gap"))
+        .withColumn("days_away", F.date_diff(latest, "last_purchase"))
+        .where("days_away > longest_gap")
+    )
+
+
 def product_affinity(curated: DataFrame) -> DataFrame:
     """Pairs of products that the same customers have bought, with the lift over
     chance.  Pairs are counted before the shuffle, so what travels is bounded by

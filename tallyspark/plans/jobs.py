@@ -31,11 +31,17 @@ from tallyspark.operators.dedup import (
 from tallyspark.operators.derive import mask_pii as _mask_pii, select_curated
 from tallyspark.operators import enrich
 from tallyspark.options import CurateOptions
-from tallyspark.plans import branches, manual, recovery, restatement, settlement, star
+from tallyspark.plans import branches, erasure, manual, recovery, restatement, settlement, star
 from tallyspark.plans.curate import curate
 from tallyspark.plans.refresh import publish_dashboard, report_totals, run_pipeline
-from tallyspark.schema import FEED_COLUMNS, FEED_SOURCES, MANUAL_SALES_SCHEMA, STANDARDIZED_COLUMNS
-from tallyspark.session import code_fingerprint, job_dir, shared_dir, stored
+from tallyspark.schema import (
+    ERASURE_SCHEMA,
+    FEED_COLUMNS,
+    FEED_SOURCES,
+    MANUAL_SALES_SCHEMA,
+    STANDARDIZED_COLUMNS,
+)
+from tallyspark.session import code_fingerprint, fresh_dir, job_dir, shared_dir, stored
 from tallyspark.sources import publish, workbooks
 from tallyspark.streaming.feeds import curate_stream
 from tallyspark.streaming.workbooks import ingest_stream
@@ -556,6 +562,17 @@ def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
     return persons.resolve_customers(feeds.select(*contacts).unionByName(written.select(*contacts)))
 
 
+def forget_customers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the curated table, then replace it by one without the customers who asked
+    to be forgotten; the published table afterwards."""
+    target = out_root or fresh_dir(spark, "forgotten")
+    records = stacked_feeds(spark, root)
+    run = publish.publish_tables(spark, {"curated_transactions": curated_frame(spark, root)}, target)
+    requests = read_declared(spark, f"{root}/erasure_requests.parquet", ERASURE_SCHEMA)
+    run = erasure.forget_customers(spark, target, run, requests, records)
+    return publish.reload_published(spark, target, "curated_transactions", run)
+
+
 def sales_cube(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish monthly figures that can be combined; every period, city and category
     from the published figures."""
@@ -733,6 +750,13 @@ def stream_monthly_revenue(
     return store.monthly()
 
 
+def overdue_customers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Customers away for longer than ever before, from the feed streams."""
+    target = out_root or state_root(spark, "stream_overdue", root, (*FEED_TABLES, "product_details"))
+    store = curate_stream(spark, root, FEED_FILES, catalogue(spark, root), target, track_purchases=True)
+    return customers.overdue_customers(store.purchase_days())
+
+
 def stream_ingest_workbooks(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:

@@ -89,6 +89,14 @@ MANUAL_SALES_SCHEMA = T.StructType(
     ]
 )
 
+ERASURE_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), False),
+        T.StructField("customer_id", T.LongType(), True),
+        T.StructField("email", T.StringType(), True),
+    ]
+)
+
 # Source names of the two transaction feeds; they sort in feed priority order.
 FEED_SOURCES = ("retail_data1", "retail_data2")
 

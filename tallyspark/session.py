@@ -67,6 +67,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder, which the caller must have made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The frame that ``read`` gives, or None if its path does not exist.  Any other
     error is raised: a store that can't be read just now is not an empty one."""

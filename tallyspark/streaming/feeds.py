@@ -80,9 +80,10 @@ def curate_stream(
     store_root: str,
     options: CurateOptions = CurateOptions(),
     track_monthly: bool = False,
+    track_purchases: bool = False,
 ) -> CuratedStore:
     """Run the feed streams to the end of the available files into a store
     below ``store_root`` (checkpoint included) and return the store."""
-    store = CuratedStore(spark, f"{store_root}/store", catalogue, options, track_monthly)
+    store = CuratedStore(spark, f"{store_root}/store", catalogue, options, track_monthly, track_purchases)
     run_curation_stream(stream_feeds(spark, folder, feeds), store, f"{store_root}/_checkpoint")
     return store

@@ -10,7 +10,8 @@ on batch boundaries or arrival order, and replaying a batch changes nothing.
 
 With ``track_monthly`` each batch also commits its change to monthly revenue
 and orders: the contribution of every winner it replaces is subtracted and
-that of the new winner added, so no transaction counts twice.
+that of the new winner added, so no transaction counts twice.  ``track_purchases`` does
+the same for the days on which customers buy.
 
 Every ``compact_every`` batches the current winners are written as a
 snapshot (committed like a batch), and reads take the latest snapshot plus
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.operators.customers import identified
 from tallyspark.operators.dedup import keep_first_by_key
 from tallyspark.options import CurateOptions
 from tallyspark.plans.curate import annotate_winners
@@ -37,6 +39,13 @@ MONTHLY_SCHEMA = T.StructType(
         T.StructField("orders", T.LongType()),
     ]
 )
+PURCHASES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("orders", T.LongType()),
+    ]
+)
 
 
 class CuratedStore:
@@ -49,6 +58,7 @@ class CuratedStore:
         catalogue: DataFrame,
         options: CurateOptions = CurateOptions(),
         track_monthly: bool = False,
+        track_purchases: bool = False,
         compact_every: int = 20,
     ):
         self.spark = spark
@@ -58,6 +68,7 @@ class CuratedStore:
         self.catalogue = catalogue
         self.options = options
         self.track_monthly = track_monthly
+        self.track_purchases = track_purchases
         self._schema: T.StructType | None = None
 
     def _annotate(self, records: DataFrame) -> DataFrame:
@@ -120,6 +131,12 @@ class CuratedStore:
         )
         return g.where(F.col("orders") > 0).orderBy("year_month")
 
+    def purchase_days(self) -> DataFrame:
+        """The days on which each known customer bought something."""
+        changes = self.log.read("purchases", PURCHASES_SCHEMA)
+        days = changes.groupBy("customer_id", "day").agg(F.sum("orders").alias("orders"))
+        return days.where("orders > 0").select("customer_id", "day")
+
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of records and commit it; False if ``batch_id`` was
         already committed (a replay), in which case nothing changes."""
@@ -130,40 +147,44 @@ class CuratedStore:
         tables = {"winners": delta}
         if self.track_monthly:
             tables["monthly"] = self._monthly_change(delta)
+        if self.track_purchases:
+            tables["purchases"] = self._purchase_change(delta)
         written = self.log.write(batch_id, tables)
         if written and self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
         return written
 
-    def _monthly_change(self, delta: DataFrame) -> DataFrame:
-        """Monthly revenue and orders change caused by this batch's winners."""
+    def _changes(self, delta: DataFrame) -> DataFrame:
+        """Curated rows that this batch's winners add (``sign`` 1) or replace (-1)."""
         ids = delta.select("transaction_id")
         previous = self._current(self._schema).join(ids, "transaction_id", "left_semi")
-        prev = previous.select(
-            "transaction_id",
-            F.struct("source", "record_no").alias("_prev_key"),
-            F.col("passed").alias("_prev_passed"),
-            F.col("year_month").alias("_prev_month"),
-            F.col("revenue").alias("_prev_revenue"),
-        )
-        both = delta.join(prev, "transaction_id", "left")
-        replaces = F.col("_prev_key").isNull() | (
-            F.struct("source", "record_no") < F.col("_prev_key")
+        both = delta.select("transaction_id", F.struct("*").alias("new")).join(
+            previous.select("transaction_id", F.struct("*").alias("old")), "transaction_id", "left"
         )
-        changed = both.where(replaces)
-        added = changed.where("passed").select(
-            "year_month", F.col("revenue").cast(TOTAL_TYPE).alias("revenue"), F.lit(1).alias("orders")
-        )
-        removed = changed.where(F.col("_prev_passed")).select(
-            F.col("_prev_month").alias("year_month"),
-            (-F.col("_prev_revenue")).cast(TOTAL_TYPE).alias("revenue"),
-            F.lit(-1).alias("orders"),
+        order = {side: F.struct(f"{side}.source", f"{side}.record_no") for side in ("new", "old")}
+        changed = both.where(F.col("old").isNull() | (order["new"] < order["old"]))
+        rows = F.array(
+            F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+            F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")),
         )
+        return changed.select(F.inline(rows)).select("sign", "row.*").where("passed")
+
+    def _monthly_change(self, delta: DataFrame) -> DataFrame:
+        """Monthly revenue and orders change caused by this batch's winners."""
         return (
-            added.unionByName(removed)
+            self._changes(delta)
             .groupBy("year_month")
             .agg(
-                F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
-                F.sum("orders").cast("bigint").alias("orders"),
+                F.sum(F.col("revenue") * F.col("sign")).cast(TOTAL_TYPE).alias("revenue"),
+                F.sum("sign").cast("bigint").alias("orders"),
             )
         )
+
+    def _purchase_change(self, delta: DataFrame) -> DataFrame:
+        """Orders that each known customer gains or loses on each day."""
+        return (
+            identified(self._changes(delta))
+            .groupBy("customer_id", F.to_date("transaction_date").alias("day"))
+            .agg(F.sum("sign").alias("orders"))
+            .where("orders <> 0")
+        )

@@ -7,7 +7,7 @@ from tallyspark.plans import jobs
 from tallyspark.plans.reference_sql import available, query_sql
 from tests.frames import assert_same_rows, rows_of_pandas, rows_of_spark
 
-TABLES = ("retail_feed1", "retail_feed2", "product_details", "city_regions", "manual_sales", "export_runs")
+TABLES = ("retail_feed1", "retail_feed2", "product_details", "city_regions", "manual_sales", "export_runs", "erasure_requests")
 
 
 def duck_rows(root: str, name: str):
