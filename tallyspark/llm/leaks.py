@@ -13,9 +13,13 @@ Benchmark items are taken in blocks of bounded size.  The hashes of a block are
 sent to all tasks, which look up those of every document; more items mean more
 passes over the documents.  Documents are never shuffled.
 
-NULL or empty texts, on either side, match nothing.  Items of fewer than 7 words are
-too short to tell a leak from chance and are not searched.  Repeated items are
-reported each under its own id.
+NULL or empty texts, on either side, match nothing.  Items of fewer than 7 words must
+occur in full, without a replaced word.  Repeated items are reported each under its own
+id.
+
+Of a seed that an item holds several times, the first place is tried, and the others
+only if nothing was found there.  So long runs of equal words, in a text and in an
+item, cost no more than other words.
 """
 
 from __future__ import annotations
@@ -31,10 +35,10 @@ from tallyspark.llm import words
 
 #: Words looked at (1) and ignored (0).
 MASKS = ("11101100111", "11011011011", "10111010111", "1111111")
-#: The same for items of ``SHORTEST`` to ``MIN_OVERLAP`` words: whichever quarter of the
+#: The same for items of ``TOLERANT_FROM`` to ``MIN_OVERLAP`` words: whichever quarter of the
 #: words is replaced, one of these still fits.
 SHORT_MASKS = ("111011", "11001011", "11111", "101111", "11110001", "10100111", "11010101")
-SHORTEST = 7
+TOLERANT_FROM = 7
 #: Benchmark words per pass, the bound of what is sent to a task.
 BLOCK_WORDS = 2_000_000
 MIN_OVERLAP = 12
@@ -74,6 +78,21 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return words.mix(total)
 
 
+def _suits(mask: str, lengths: np.ndarray) -> np.ndarray:
+    """Whether items of some lengths are searched with a mask."""
+    whole = (lengths < TOLERANT_FROM) & (lengths == len(mask)) & (mask.count("1") == len(mask))
+    short = (lengths >= TOLERANT_FROM) & (lengths <= MIN_OVERLAP)
+    return whole | short & (mask in SHORT_MASKS) | (lengths > MIN_OVERLAP) & (mask in MASKS)
+
+
+def _pairs(found: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """(index in ``found``, place) of all seeds found that are among the sorted ``seeds``."""
+    low = np.searchsorted(seeds, found, "left")
+    count = np.searchsorted(seeds, found, "right") - low
+    steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.stack([np.repeat(np.arange(len(found)), count), places[np.repeat(low, count) + steps]])
+
+
 class BenchmarkBlock:
     """The seeds of some benchmark items, sorted for look-up."""
 
@@ -81,21 +100,26 @@ class BenchmarkBlock:
         self.item_ids = np.array(item_ids, np.int64)
         self.words, self.first = _plain_words(pa.array(texts, pa.string()))
         lengths = np.diff(self.first)
-        short = np.repeat(lengths <= MIN_OVERLAP, lengths)
-        searched = np.repeat(lengths >= SHORTEST, lengths)
-        self.masks = MASKS + SHORT_MASKS if (short & searched).any() else MASKS
-        seeds, places = [], []
+        exact = [mask for mask in ("1" * n for n in range(1, TOLERANT_FROM)) if mask not in SHORT_MASKS]
+        self.masks = [mask for mask in (*MASKS, *SHORT_MASKS, *exact) if _suits(mask, lengths).any()]
+        seeds, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for mask in self.masks:
             found = _seeds(self.words, mask)
-            wanted = searched & (short if mask in SHORT_MASKS else ~short)
-            inside = np.flatnonzero(
-                words.inside_texts(self.first, len(mask)) & wanted[: len(found)]
-            )
+            wanted = np.repeat(_suits(mask, lengths), lengths)[: len(found)]
+            inside = np.flatnonzero(words.inside_texts(self.first, len(mask)) & wanted)
             seeds.append(found[inside])
             places.append(inside)
         seeds, places = np.concatenate(seeds), np.concatenate(places)
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.places = seeds[order], places[order]
+        order = np.lexsort([places, seeds])
+        seeds, places = seeds[order], places[order]
+        item = np.searchsorted(self.first, places, "right") - 1
+        again = np.zeros(len(seeds), bool)
+        again[1:] = (seeds[1:] == seeds[:-1]) & (item[1:] == item[:-1])
+        self.seeds, self.places = seeds[~again], places[~again]
+        self.others = {
+            i: (seeds[again][item[again] == i], places[again][item[again] == i])
+            for i in np.unique(item[again]).tolist()
+        }
         # most words of a document are ruled out by one look into this table
         bits = max(16, int(len(seeds)).bit_length() + 4)
         self.shift = np.uint64(64 - bits)
@@ -106,33 +130,55 @@ class BenchmarkBlock:
         """(text, item, first word, overlap, agreeing) of every verified leak,
         the largest overlap for each text and item."""
         hashes, first = _plain_words(texts)
-        pairs = []
+        pairs = [np.zeros((2, 0), np.int64)]
         for mask in self.masks:
             found = _seeds(hashes, mask)
             at = np.flatnonzero(self.known[found >> self.shift])
-            low = np.searchsorted(self.seeds, found[at], "left")
-            count = np.searchsorted(self.seeds, found[at], "right") - low
-            at, low, count = at[count > 0], low[count > 0], count[count > 0]
-            steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(np.stack([np.repeat(at, count), self.places[np.repeat(low, count) + steps]]))
+            hit, place = _pairs(found[at], self.seeds, self.places)
+            pairs.append(np.stack([at[hit], place]))
         at, place = np.concatenate(pairs, axis=1)
         text = np.searchsorted(first, at, "right") - 1
         item = np.searchsorted(self.first, place, "right") - 1
-        # hits on the same diagonal belong to one overlap
-        hits = np.unique(np.stack([text, item, at - place, place]), axis=1)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        self._verify(hashes, first, np.stack([text, item, at - place, place]), best)
+        if self.others:
+            repeating = np.isin(item, list(self.others))
+            for t, i in np.unique(np.stack([text, item])[:, repeating], axis=1).T.tolist():
+                if (t, i) not in best:
+                    self._verify_others(hashes, first, t, i, best)
+        for (t, i), (overlap, agreeing, start) in best.items():
+            yield t, int(self.item_ids[i]), start, overlap, agreeing
+
+    def _verify_others(self, hashes: np.ndarray, first: np.ndarray, t: int, i: int, best: dict) -> None:
+        """Try the further places of seeds that an item repeats, on a piece of the text at
+        a time, until the item is found."""
+        seeds, places = self.others[i]
+        for mask in self.masks:
+            found = _seeds(hashes[first[t] : first[t + 1]], mask)
+            for since in range(0, len(found), 1000):
+                at, place = _pairs(found[since : since + 1000], seeds, places)
+                at = at + since + first[t]
+                same = np.full(len(at), t), np.full(len(at), i)
+                self._verify(hashes, first, np.stack([*same, at - place, place]), best)
+                if (t, i) in best:
+                    return
+
+    def _verify(self, hashes: np.ndarray, first: np.ndarray, hits: np.ndarray, best: dict) -> None:
+        """Lay items along texts at (text, item, diagonal, place) and note the best overlaps."""
+        # hits on the same diagonal belong to one overlap
         done = {}
-        for t, i, diagonal, p in hits.T.tolist():
-            if done.get((t, i, diagonal), -1) > p:
+        for t, i, diagonal, p in np.unique(hits, axis=1).T.tolist():
+            length = int(self.first[i + 1] - self.first[i])
+            # nothing is better than the whole item
+            if done.get((t, i, diagonal), -1) > p or best.get((t, i), (0, 0))[1] == length:
                 continue
             begin = max(int(self.first[i]), int(first[t]) - diagonal)
             end = min(int(self.first[i + 1]), int(first[t + 1]) - diagonal)
             same = self.words[begin:end] == hashes[begin + diagonal : end + diagonal]
-            length = int(self.first[i + 1] - self.first[i])
             if length <= MIN_OVERLAP:
                 done[t, i, diagonal] = int(self.first[i + 1])
                 agreeing = int(same.sum())
-                if agreeing < MIN_AGREEMENT * length:
+                if agreeing < (MIN_AGREEMENT if length >= TOLERANT_FROM else 1) * length:
                     continue
                 since, to = int(same.argmax()), len(same) - int(same[::-1].argmax())
             else:
@@ -147,8 +193,6 @@ class BenchmarkBlock:
                     continue
             found = (to - since, agreeing, begin + since + diagonal - int(first[t]))
             best[t, i] = max(best.get((t, i), found), found)
-        for (t, i), (overlap, agreeing, start) in best.items():
-            yield t, int(self.item_ids[i]), start, overlap, agreeing
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkBlock]:

@@ -22,6 +22,7 @@ and text get equal results; other columns of the input are not used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,10 @@ def _mark(mark: Column, span: Column) -> Column:
     )
 
 
+#: Items that one running total handles.
+_CHUNK = 200
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -76,6 +81,49 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _placed(items: str, wanted: Callable[[Column], Column], span: Callable[..., Column], spans: str) -> Column:
+    """Spans of the wanted items of an array column, in order.
+
+    An item has its ``length`` and the ``skip`` before it, so places are running totals.
+    Each step of a running total copies the list so far.  Therefore the items are cut into
+    chunks, whose lengths are summed first; then every chunk makes a short list.
+    """
+    since = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(_CHUNK)))
+    chunk = lambda first: F.slice(items, first, F.lit(_CHUNK))
+    sizes = F.transform(
+        since,
+        lambda first: F.aggregate(
+            chunk(first), F.lit(0).cast("long"), lambda total, item: total + item["skip"] + item["length"]
+        ),
+    )
+    begins = F.aggregate(
+        sizes,
+        F.expr("named_struct('at', 0L, 'begins', cast(array() AS array<bigint>))"),
+        lambda done, size: F.struct(
+            (done["at"] + size).alias("at"), F.concat(done["begins"], F.array(done["at"])).alias("begins")
+        ),
+        lambda done: done["begins"],
+    )
+
+    def step(done: Column, item: Column) -> Column:
+        start = done["at"] + item["skip"]
+        end = start + item["length"]
+        found = F.concat(done["spans"], F.array(span(start, end, item)))
+        return F.struct(end.alias("at"), F.when(wanted(item), found).otherwise(done["spans"]).alias("spans"))
+
+    none = F.expr(f"cast(array() AS {spans})")
+    lists = F.transform(
+        F.arrays_zip(since.alias("first"), begins.alias("at")),
+        lambda part: F.aggregate(
+            chunk(part["first"]),
+            F.struct(part["at"].alias("at"), none.alias("spans")),
+            step,
+            lambda done: done["spans"],
+        ),
+    )
+    return F.coalesce(F.flatten(lists), none)
+
+
 def _locate(df: DataFrame, searches: dict[str, tuple[str, str]]) -> DataFrame:
     """Add, for each name, the matches of a pattern in a text column, with
     positions.
@@ -98,36 +146,29 @@ def _locate(df: DataFrame, searches: dict[str, tuple[str, str]]) -> DataFrame:
         }
     )
 
-    def spans(name: str) -> Column:
-        pieces = F.arrays_zip(
-            F.col(f"{name}_found").alias("value"),
-            F.col(f"{name}_gaps").alias("before"),
+    def pieces(name: str) -> Column:
+        """The matches with their lengths and those of the text before them."""
+        return F.zip_with(
+            f"{name}_found",
+            f"{name}_gaps",
+            lambda value, before: F.struct(
+                F.char_length(before).alias("skip"),
+                F.coalesce(F.char_length(value), F.lit(0)).alias("length"),
+                value.alias("value"),
+            ),
         )
 
-        def step(done: Column, piece: Column) -> Column:
-            start = done["at"] + F.char_length(piece["before"])
-            end = start + F.char_length(piece["value"])
-            span = F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                piece["value"].alias("value"),
-            )
-            keep = _valid(name, piece["value"])
-            return F.struct(
-                F.coalesce(end, done["at"]).alias("at"),
-                F.when(
-                    piece["value"].isNotNull() & keep, F.concat(done["spans"], F.array(span))
-                )
-                .otherwise(done["spans"])
-                .alias("spans"),
-            )
-
-        none = F.expr(f"named_struct('at', 0L, 'spans', cast(array() AS {_SPANS}))")
-        found = F.aggregate(pieces, none, step, lambda done: done["spans"])
-        return F.coalesce(found, F.expr(f"cast(array() AS {_SPANS})"))
+    def spans(name: str) -> Column:
+        return _placed(
+            f"{name}_pieces",
+            lambda piece: piece["value"].isNotNull() & _valid(name, piece["value"]),
+            lambda start, end, piece: F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value")),
+            _SPANS,
+        )
 
+    df = df.withColumns({f"{name}_pieces": pieces(name) for name in searches})
     df = df.withColumns({name: spans(name) for name in searches})
-    return df.drop(*[f"{name}_{part}" for name in searches for part in ("found", "gaps")])
+    return df.drop(*[f"{name}_{part}" for name in searches for part in ("found", "gaps", "pieces")])
 
 
 def find_patterns(docs: DataFrame) -> DataFrame:
@@ -209,24 +250,21 @@ def mark_terms(rows: DataFrame, revealing: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("known"))
     )
 
-    def look_up(word: Column) -> Column:
+    def look_up(word: Column, at: Column) -> Column:
         return F.struct(
-            F.char_length(word).alias("length"), F.col("known")[_term(word)].alias("disclosure")
+            F.when(at > 0, 1).otherwise(0).alias("skip"),
+            F.char_length(word).alias("length"),
+            F.col("known")[_term(word)].alias("disclosure"),
         )
 
-    def step(done: Column, word: Column) -> Column:
-        end = done["at"] + word["length"]
-        span = F.struct(done["at"].alias("start"), end.alias("end"), word["disclosure"])
-        return F.struct(
-            (end + 1).alias("at"),
-            F.when(word["disclosure"].isNotNull(), F.concat(done["terms"], F.array(span)))
-            .otherwise(done["terms"])
-            .alias("terms"),
-        )
-
-    none = F.expr(f"named_struct('at', 0L, 'terms', cast(array() AS {_TERMS}))")
-    places = F.aggregate(F.transform(_words("text"), look_up), none, step, lambda done: done["terms"])
-    return rows.join(known, "row").select("row", places.alias("terms")).dropDuplicates(["row"])
+    marked = rows.join(known, "row").select("row", F.transform(_words("text"), look_up).alias("words"))
+    places = _placed(
+        "words",
+        lambda word: word["disclosure"].isNotNull(),
+        lambda start, end, word: F.struct(start.alias("start"), end.alias("end"), word["disclosure"]),
+        _TERMS,
+    )
+    return marked.select("row", places.alias("terms")).dropDuplicates(["row"])
 
 
 def find_personal_data(
