@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_day_first
-from tallyspark.operators import cube, customers, dashboard, discounts, forecast, kpis, matching, persons, quality, reports, resent
+from tallyspark.operators import cube, customers, dashboard, dependencies, discounts, forecast, kpis, matching, persons, quality, reports, resent
 from tallyspark.operators.clean import (
     drop_missing_keys as _drop_missing_keys,
     fill_defaults as _fill_defaults,
@@ -435,6 +435,32 @@ def discount_effect(spark: SparkSession, root: str) -> DataFrame:
     return discounts.discount_effect(curated_frame(spark, root))
 
 
+#: Columns of the curated table among which rules are searched.
+RULE_COLUMNS = (
+    "customer_id",
+    "customer_name",
+    "product_id",
+    "price",
+    "product_name",
+    "category",
+    "purchase_location",
+    "city",
+    "quantity",
+    "payment_method",
+    "discount",
+    "payment_status",
+)
+
+
+def column_rules(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Columns that determine others in nearly all curated sales.  The rules and the
+    sales that break them are published as tables."""
+    target = out_root or output_root(spark, "column_rules", root)
+    rules, broken = dependencies.column_rules(curated_frame(spark, root), RULE_COLUMNS, "transaction_id")
+    run = publish.publish_tables(spark, {"column_rules": rules, "rule_breaks": broken}, target)
+    return publish.reload_published(spark, target, "column_rules", run)
+
+
 def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_quarter(curated_frame(spark, root))
 
