@@ -29,6 +29,10 @@ VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes per archive file, about; archives are read file by file.
 FILE_BYTES = 16 << 20
+#: Bytes that no archive file passes, unless it holds a single record.
+MOST_FILE_BYTES = 1 << 30
+#: Pages up to each of these sizes share files; larger ones have a file each.
+SIZES = (1 << 16, 1 << 20)
 _CRLF = "\r\n"
 _ID = "urn:page:"
 
@@ -87,12 +91,18 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     revisits = stored(mark_revisits(pages, min_bytes), "revisits").select(
         F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"), "refers_to"
     )
-    mean = pages.agg(F.avg(F.octet_length("html")).alias("mean")).first()["mean"] or 0
-    payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("html")).withColumn(
-        "payload_digest", base32_sha1(F.col("html"))
-    )
-    marked = rows.join(
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    size = F.octet_length("html") + F.coalesce(F.octet_length("url"), F.lit(0))
+    kind = sum(((size > most).cast("int") for most in SIZES), F.lit(0))
+    means = {r.kind: r.mean for r in rows.groupBy(kind.alias("kind")).agg(F.avg(size).alias("mean")).collect()}
+    for at, (number, mean) in enumerate(sorted((means or {0: 0}).items())):
+        most = min(FILE_BYTES / (mean + 500), MOST_FILE_BYTES / (SIZES[number] + 500)) if number < len(SIZES) else 1
+        _write_records(rows.where(kind == number), revisits, path, max(1, int(most)), "append" if at else "error")
+
+
+def _write_records(rows: DataFrame, revisits: DataFrame, path: str, most: int, mode: str) -> None:
+    """Write pages as records, at most so many to a file."""
+    marked = rows.withColumn("payload_digest", base32_sha1(F.col("html"))).join(
         revisits, F.expr("page_id <=> id AND payload_digest = digest"), "left"
     )
     revisit = F.col("refers_to").isNotNull()
@@ -121,7 +131,8 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     (
         marked.select(record.alias("value"))
         .write.option("lineSep", _CRLF * 2)
-        .option("maxRecordsPerFile", int(FILE_BYTES / (mean + 500)) + 1)
+        .option("maxRecordsPerFile", most)
+        .mode(mode)
         .text(path)
     )
 
