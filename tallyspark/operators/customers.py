@@ -13,6 +13,9 @@ from tallyspark.operators.reports import percent_of, revenue_total
 from tallyspark.schema import TOTAL_TYPE, WALK_IN_CUSTOMER_ID
 from tallyspark.session import shared_dir
 
+#: Products of one customer that are paired with as many others in one group.
+TILE = 1000
+
 
 def identified(curated: DataFrame, walk_in_ids: tuple[int, ...] = (WALK_IN_CUSTOMER_ID,)) -> DataFrame:
     """Curated rows of customers who are known by an id of their own."""
@@ -122,14 +125,29 @@ def overdue_customers(purchase_days: DataFrame) -> DataFrame:
 def product_affinity(curated: DataFrame) -> DataFrame:
     """Pairs of products that the same customers have bought, with the lift over
     chance.  Pairs are counted before the shuffle, so what travels is bounded by
-    the pairs of products and not by the customers."""
+    the pairs of products and not by the customers.
+
+    The products of a customer who bought very many, such as a reseller, are dealt
+    out to tiles, and each pair of tiles is a group of its own."""
     shared_dir(curated.sparkSession)
-    bought = identified(curated).select("customer_id", "product_id").distinct().checkpoint()
+    products = F.count("*").over(Window.partitionBy("customer_id"))
+    bought = (
+        identified(curated)
+        .select("customer_id", "product_id")
+        .distinct()
+        .withColumn("tiles", F.ceil(products / TILE))
+        .checkpoint()
+    )
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("customers"))
     everyone = bought.agg(F.count_distinct("customer_id")).scalar()
 
-    def side(name: str) -> DataFrame:
-        return bought.select("customer_id", F.col("product_id").alias(f"product_{name}"))
+    def side(name: str, other: str) -> DataFrame:
+        return bought.select(
+            "customer_id",
+            F.col("product_id").alias(f"product_{name}"),
+            F.pmod(F.xxhash64("product_id"), "tiles").alias(f"tile_{name}"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias(f"tile_{other}"),
+        )
 
     def counts(name: str) -> DataFrame:
         return buyers.select(
@@ -137,8 +155,8 @@ def product_affinity(curated: DataFrame) -> DataFrame:
         )
 
     pairs = (
-        side("a")
-        .join(side("b"), "customer_id")
+        side("a", "b")
+        .join(side("b", "a"), ["customer_id", "tile_a", "tile_b"])
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
         .agg(F.count("*").alias("customers_both"))

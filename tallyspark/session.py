@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable
 from functools import cache
@@ -17,14 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the folder the cluster names in ``spark.checkpoint.dir``.  When
     the session names none, the checkpoint directory set on the context is
-    used, and failing that one below the session's warehouse directory
-    (shared storage on a cluster).  RDD checkpoints of this application go
+    used, and failing that, on a single machine, one below the session's
+    warehouse directory; a cluster must name one.  RDD checkpoints of this application go
     to a per-application subfolder that Spark adds; the folder returned here
     is the stable base, so job state survives across applications.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         sc.setCheckpointDir(configured or f"{warehouse}/_tallyspark_checkpoints")
     if configured:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import customers
@@ -67,7 +68,9 @@ def test_cohort_retention(spark):
     assert [tuple(r) for r in got] == expected
 
 
-def test_product_affinity(spark):
+@pytest.mark.parametrize("tile", [2, 1000])
+def test_product_affinity(spark, monkeypatch, tile):
+    monkeypatch.setattr(customers, "TILE", tile)
     bought = defaultdict(set)
     for row in _sales():
         if row[0] != WALK_IN_CUSTOMER_ID:
@@ -80,7 +83,7 @@ def test_product_affinity(spark):
         if a < b and (both := bought[a] & bought[b])
     }
     got = customers.product_affinity(spark.createDataFrame(_sales(), SCHEMA)).collect()
-    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == expected
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == expected and len(got) == len(expected)
 
 
 def test_values_at_ranks(spark):
