@@ -6,22 +6,25 @@ both are aligned by their longest common subsequence, and shared lines are delet
 Copies of a page, such as revisions and print views, say nothing about its frame: the
 nearest page that is none is taken.
 
-Markup has the last word where it speaks: lines within an ``article`` or ``main``
-element are kept, though a copy of the article stands next to it, and lines of
-menus, adverts, forms, comments and the like go, though no other page has them.
+Every page is compared.  Markup then corrects the outcome where it speaks: lines within
+an ``article`` or ``main`` element are kept, though some stand on the neighbour too, and
+lines of menus, adverts, forms, comments and the like go, though no other page has them.
+An article that the neighbour has in full, such as a teaser in the frame, does not speak
+for a page with more text of its own.
 
 A line is the text of one block element, with character references decoded and
 white space reduced to single spaces.  A NULL or empty page gives an empty text; a
 page without a neighbour on its host is judged by its markup alone.  The neighbours
 of a folder are chosen by aggregation, so a host of any size is spread over tasks,
-and the texts do not depend on how pages are dealt out to them.
+and the texts do not depend on how pages are dealt out to them.  Of a neighbour only
+the digests and lengths of its lines travel.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html import unescape
 from itertools import accumulate
 
@@ -81,6 +84,9 @@ COPY_SHARE = 0.8
 
 ARTICLE, FRAME, OPEN = "article", "frame", "open"
 
+#: Digest and length of a line.
+Line = tuple[int, int]
+
 
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FRAME or tag == "header" and not in_article:
@@ -96,9 +102,12 @@ def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
 def page_lines(page: str) -> list[tuple[str, str]]:
     """The text lines of a page, each with the part of the page that it is in.
 
-    An element whose name marks it as furniture is none if it holds most of the text.
+    An element whose name marks it as furniture is none if it holds most of the text of
+    a page without an article.
     """
     lines, marked = _read_lines(page, set())
+    if any(part == ARTICLE for _, part in lines):
+        return lines
     text = sum(marked.values()) + sum(len(t) for t, part in lines if part != FRAME)
     if 2 * max(marked.values(), default=0) > text:
         lines, _ = _read_lines(page, _wrappers(page))
@@ -197,10 +206,10 @@ def _read_lines(page: str, wrappers: set[int]) -> tuple[list[tuple[str, str]], d
     return lines, marked
 
 
-def _growth(one: list[str], other: list[str]) -> Iterator[int]:
+def _growth(one: list[Hashable], other: list[Hashable]) -> Iterator[int]:
     """For the start of ``one``, one line longer each time, a whole number whose bits are 0
     where its common subsequence with ``other`` gets longer."""
-    there: dict[str, int] = {}
+    there: dict[Hashable, int] = {}
     for at, line in enumerate(other):
         there[line] = there.get(line, 0) | 1 << at
     full = (1 << len(other)) - 1
@@ -212,7 +221,7 @@ def _growth(one: list[str], other: list[str]) -> Iterator[int]:
         yield grows
 
 
-def _align(one: list[str], other: list[str]) -> list[int]:
+def _align(one: list[Hashable], other: list[Hashable]) -> list[int]:
     """Positions in ``one`` of a longest common subsequence."""
     if len(one) > 1 and len(one) * len(other) > MOST_BITS:
         # cut both where the halves have most in common, then align them apart
@@ -237,7 +246,7 @@ def _align(one: list[str], other: list[str]) -> list[int]:
     return shared
 
 
-def shared_lines(one: list[str], other: list[str]) -> set[int]:
+def shared_lines(one: list[Hashable], other: list[Hashable]) -> set[int]:
     """Positions in ``one`` of a longest common subsequence with ``other``.  Lines that
     only one page has can't be part of it."""
     common = set(one) & set(other)
@@ -246,24 +255,27 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     return {places[at] for at in found}
 
 
-def is_copy(one: list[tuple[str, str]], other: list[tuple[str, str]]) -> bool:
+def is_copy(one: list[Line], other: list[Line]) -> bool:
     """Whether two pages share most of the text of the shorter one."""
-    texts = [text for text, _ in one]
-    shared = sum(len(texts[at]) for at in shared_lines(texts, [text for text, _ in other]))
-    shorter = min(sum(len(text) for text, _ in page) for page in (one, other))
-    return shared > COPY_SHARE * shorter
+    shared = sum(one[at][1] for at in shared_lines(one, other))
+    return shared > COPY_SHARE * min(sum(size for _, size in page) for page in (one, other))
+
+
+def kept_lines(lines: list[tuple[str, str]], shared: set[int]) -> list[str]:
+    """The lines at other places than the ``shared`` ones, corrected by markup."""
+    own = [text for at, (text, part) in enumerate(lines) if part == OPEN and at not in shared]
+    article = [at for at, (_, part) in enumerate(lines) if part == ARTICLE]
+    texts = [lines[at][0] for at in article]
+    if article and (not shared.issuperset(article) or sum(map(len, own)) <= sum(map(len, texts))):
+        return texts
+    # a copy of the same page shares everything
+    return own or [text for text, part in lines if part == OPEN]
 
 
 def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]] | None) -> str:
     """The lines that the neighbour does not share, corrected by markup."""
     shared = shared_lines([t for t, _ in lines], [t for t, _ in neighbour]) if neighbour else set()
-    if any(part == ARTICLE for _, part in lines):
-        kept = [text for text, part in lines if part == ARTICLE]
-    else:
-        kept = [t for at, (t, part) in enumerate(lines) if part == OPEN and at not in shared]
-        if not kept:  # a copy of the same page shares everything
-            kept = [text for text, part in lines if part == OPEN]
-    return "\n".join(kept)
+    return "\n".join(kept_lines(lines, shared))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,15 +295,17 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of pages, by the first of their ``near`` pages that is no copy."""
 
-    def pairs(lines: pa.Scalar) -> list[tuple[str, str]]:
-        return [(line["text"], line["part"]) for line in lines.as_py()]
+    def digests(lines: pa.Scalar) -> list[Line]:
+        return [(line["digest"], line["size"]) for line in lines.as_py()]
 
     for batch in batches:
         texts = []
-        for own, near in zip(batch.column("lines"), batch.column("near"), strict=True):
-            page = pairs(own)
-            others = map(pairs, near.values) if near.is_valid else ()
-            texts.append(main_text(page, next((o for o in others if not is_copy(page, o)), None)))
+        for lines, own, near in zip(*map(batch.column, ("lines", "digests", "near")), strict=True):
+            page = digests(own)
+            others = map(digests, near.values) if near.is_valid else ()
+            neighbour = next((other for other in others if not is_copy(page, other)), [])
+            kept = kept_lines([(line["text"], line["part"]) for line in lines.as_py()], shared_lines(page, neighbour))
+            texts.append("\n".join(kept))
         columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
@@ -317,23 +331,19 @@ def _first_of_each(rows: DataFrame, key: str, *nearest: Column | str) -> DataFra
     return ranked.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("turn")
 
 
-def _near_pages(read: DataFrame, alone: DataFrame) -> DataFrame:
-    """(folder, near): for the folders of the pages ``alone``, the lines of pages to compare
-    them with, nearest first.
+def _near_pages(read: DataFrame) -> DataFrame:
+    """(folder, near): for every folder, the lines of pages to compare its pages with,
+    nearest first.
 
     Copies mostly agree in their longest line, the topic, so a large family of copies
     does not fill all places.
     """
-    paths = alone.where("folders IS NOT NULL").select("folders").distinct()
+    paths = read.where("folders IS NOT NULL").select("folders").distinct()
     above = paths.select(
         F.element_at("folders", -1).alias("folder"), F.posexplode("folders").alias("depth", "shared")
     )
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line["text"]), line["text"])))
     texts = (
-        read.where("size(lines) > 0")
-        .select(F.explode("folders").alias("shared"), F.xxhash64(longest).alias("topic"), "digest")
-        .join(above.select("shared").distinct(), "shared", "left_semi")
-        .distinct()
+        read.where("size(digests) > 0").select(F.explode("folders").alias("shared"), "topic", "digest").distinct()
     )
     candidates = _first_of_each(texts, "shared").drop("place").join(above, "shared")
     # a page also lies in the folders above its own
@@ -343,13 +353,13 @@ def _near_pages(read: DataFrame, alone: DataFrame) -> DataFrame:
     lines = (
         read.join(chosen.select("digest").distinct(), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.first("lines").alias("lines"))
+        .agg(F.first("digests").alias("digests"))
     )
     return (
         chosen.join(lines, "digest")
         .groupBy("folder")
-        .agg(F.array_sort(F.collect_list(F.struct(-F.col("depth"), "place", "lines"))).alias("near"))
-        .select("folder", F.col("near.lines").alias("near"))
+        .agg(F.array_sort(F.collect_list(F.struct(-F.col("depth"), "place", "digests"))).alias("near"))
+        .select("folder", F.col("near.digests").alias("near"))
     )
 
 
@@ -358,18 +368,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     lines = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
         _read, "page_id long, url string, lines array<struct<text string, part string>>"
     )
-    read = stored(lines, "page-lines").withColumns(
-        {"folders": _folders(F.col("url")), "digest": F.xxhash64("lines")}
+    digests = F.transform(
+        "lines", lambda line: F.struct(F.xxhash64(line["text"]).alias("digest"), F.length(line["text"]).alias("size"))
+    )
+    read = lines.withColumns({"folders": _folders(F.col("url")), "digests": digests})
+    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line["text"]), line["text"])))
+    # pages are read twice: their text would take more room than all that is compared
+    compared = stored(
+        read.select("folders", "digests", F.xxhash64("lines").alias("digest"), F.xxhash64(longest).alias("topic")),
+        "line-digests",
     )
-    article = F.filter("lines", lambda line: line["part"] == ARTICLE)
-    decided = read.where(F.size(article) > 0).select(
-        "page_id", "url", F.array_join(F.transform(article, lambda line: line["text"]), "\n").alias("text")
+    near = stored(_near_pages(compared), "near-lines")
+    # the frame's text is not needed any more
+    text = F.transform(
+        "lines", lambda line: F.struct(F.when(line["part"] != FRAME, line["text"]).alias("text"), line["part"].alias("part"))
     )
-    alone = read.where(F.size(article) == 0)
-    compared = (
-        alone.withColumn("folder", F.element_at("folders", -1))
-        .join(_near_pages(read, alone), "folder", "left")
-        .select("page_id", "url", "lines", "near")
+    return (
+        read.withColumns({"folder": F.element_at("folders", -1), "lines": text})
+        .join(near, "folder", "left")
+        .select("page_id", "url", "lines", "digests", "near")
         .mapInArrow(_compare, "page_id long, url string, text string")
     )
-    return decided.unionByName(compared)

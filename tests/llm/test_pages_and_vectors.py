@@ -131,6 +131,16 @@ def test_text_does_not_depend_on_partitions(spark):
         assert {r.page_id: r.text for r in found} == expected and len(found) == 120
 
 
+def test_a_teaser_in_the_frame_is_no_article(spark):
+    frame = "<div>Top line</div><p>{}</p><article>Read our <b>offers</b></article>"
+    stories = ["A story about the first of two things", "Something else, told at similar length"]
+    rows = [(n, f"http://a.example/{n}", frame.format(story)) for n, story in enumerate(stories)]
+    rows += [(n + 2, f"http://b.example/{n}", f"<div>By {n}</div><article>Same<p>{n}</article>") for n in (0, 1)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html.extract_main_text(df).collect()}
+    assert got == {0: stories[0], 1: stories[1], 2: "Same\n0", 3: "Same\n1"}
+
+
 def test_nested_wrappers_change_nothing_else():
     page = "<div class=banner>" * 3000 + "<p>A long story</p><div class=ad>buy</div>" + "</div>" * 3000
     assert html.main_text(html.page_lines(page), None) == "A long story"
