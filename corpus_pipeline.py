@@ -18,9 +18,9 @@ from tallyspark.llm.tables import read_table, stored
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score below the cut which parts the labelled ones best."""
     features = stored(quality.with_features(docs), "features")
-    sample, good = quality.labelled_sample(features, read_table(spark, folder, "labels"))
-    model = quality.fit_ranking(sample, good)
-    return quality.keep_good(docs, model, quality.quantile_cut(model.scores(sample), good))
+    labelled = quality.labelled_features(features, read_table(spark, folder, "labels"))
+    model = quality.fit_labelled(labelled)
+    return quality.keep_good(docs, model, quality.best_cut(labelled, model))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

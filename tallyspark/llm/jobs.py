@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     features = stored(quality.with_features(read_table(spark, folder, "documents")), "features")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
-    score = quality.fit_ranking(*quality.labelled_sample(features, labels)).score()
+    score = quality.fit_labelled(quality.labelled_features(features, labels)).score()
     return features.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )

@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -273,6 +274,25 @@ def test_quality_on_held_out_labels(spark, data_dir, docs, empty):
     assert nobody.scores(x[:2]).tolist() == [0.5, 0.5]
 
 
+def test_quality_learns_from_all_labels(spark):
+    draw = np.random.default_rng(5)
+    good = draw.random(30_000) < 0.5
+    x = draw.standard_normal((len(good), len(quality.FEATURES))) + 0.4 * good[:, None]
+    names = ", ".join(f"{name} double" for name in quality.FEATURES)
+    rows = [(n, *values) for n, values in enumerate(x.tolist())]
+    features = spark.createDataFrame(rows, f"doc_id long, {names}")
+    labels = spark.createDataFrame(enumerate(good.astype(int).tolist()), "doc_id long, quality int")
+    labelled = quality.labelled_features(features, labels)
+    assert labelled.count() == len(good)
+    model, whole = quality.fit_labelled(labelled), quality.fit_ranking(x, good)
+    assert np.allclose(model.weights, whole.weights) and np.isclose(model.offset, whole.offset)
+    # the best weights are known: the distance of the means, for features of variance 1
+    assert np.allclose(model.weights, 0.4, atol=0.06)
+    cut, scores = quality.best_cut(labelled, model), model.scores(x)
+    wrong = [(scores[good] < limit).mean() + (scores[~good] >= limit).mean() for limit in (cut, quality.quantile_cut(scores, good))]
+    assert abs(wrong[0] - wrong[1]) < 0.001
+
+
 def test_repeated_and_missing_ids_do_not_multiply(spark):
     made = [" ".join(f"w{n}x{k}" for k in range(20 + n)) for n in range(6)]
     rows = [(1, made[0])] * 3 + [(None, made[1])] * 3 + [(None, made[0]), (None, made[2])]
