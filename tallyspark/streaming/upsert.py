@@ -46,6 +46,17 @@ PURCHASES_SCHEMA = T.StructType(
         T.StructField("orders", T.LongType()),
     ]
 )
+#: What is needed of a curated row to tell which record wins and what it counts for.
+CHANGE_COLUMNS = (
+    "transaction_id",
+    "source",
+    "record_no",
+    "passed",
+    "customer_id",
+    "transaction_date",
+    "year_month",
+    "revenue",
+)
 
 
 class CuratedStore:
@@ -92,10 +103,16 @@ class CuratedStore:
         return self._current(schema)
 
     def _current(self, schema: T.StructType) -> DataFrame:
-        """Keep-first over the latest snapshot and the batches after it."""
+        """Keep-first over the latest snapshot and the batches after it.  Each of them has
+        one row per id, so a single one is taken as it is."""
         snaps = self.snapshots.committed()
         upto = max(snaps) if snaps else None
+        later = sum(upto is None or batch > upto for batch in self.log.committed())
+        if upto is not None and not later:
+            return self._snapshot_rows(schema, upto)
         rows = self.log.read("winners", schema, after=upto)
+        if upto is None and later <= 1:
+            return rows
         if upto is not None:
             rows = rows.unionByName(self._snapshot_rows(schema, upto))
         return keep_first_by_key(rows, ("transaction_id",), ("source", "record_no"))
@@ -143,21 +160,25 @@ class CuratedStore:
         if self.log.is_committed(batch_id):
             return False
         self._winner_schema(batch)
-        delta = self._annotate(batch)
-        tables = {"winners": delta}
+        # what follows from the winners is read from them as written: a batch is curated once
+        tables = {"winners": self._annotate(batch)}
         if self.track_monthly:
-            tables["monthly"] = self._monthly_change(delta)
+            tables["monthly"] = lambda written: self._monthly_change(written["winners"])
         if self.track_purchases:
-            tables["purchases"] = self._purchase_change(delta)
+            tables["purchases"] = lambda written: self._purchase_change(written["winners"])
         written = self.log.write(batch_id, tables)
         if written and self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
         return written
 
     def _changes(self, delta: DataFrame) -> DataFrame:
-        """Curated rows that this batch's winners add (``sign`` 1) or replace (-1)."""
+        """Curated rows that this batch's winners add (``sign`` 1) or replace (-1), with the
+        columns that changes are counted by."""
+        delta = delta.select(*CHANGE_COLUMNS)
+        if not self.log.committed():  # there is nothing to replace
+            return delta.where("passed").withColumn("sign", F.lit(1))
         ids = delta.select("transaction_id")
-        previous = self._current(self._schema).join(ids, "transaction_id", "left_semi")
+        previous = self._current(self._schema).select(*CHANGE_COLUMNS).join(ids, "transaction_id", "left_semi")
         both = delta.select("transaction_id", F.struct("*").alias("new")).join(
             previous.select("transaction_id", F.struct("*").alias("old")), "transaction_id", "left"
         )

@@ -49,6 +49,23 @@ def test_stopped_merge(spark, data_dir, scratch_dir, monkeypatch, moment):
     assert_same_rows(rows_of_spark(store.curated(records)), expected)
 
 
+def test_a_batch_is_read_once(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    records, read = jobs.stacked_feeds(spark, root), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = CuratedStore(spark, scratch_dir, jobs.catalogue(spark, root), track_monthly=True, track_purchases=True)
+    halves = [records.where(F.col("record_no") % 2 == rest) for rest in (1, 0)]
+    for batch_id, half in enumerate(halves):
+        store.merge(half.mapInArrow(count, half.schema), batch_id)
+    assert read.value == records.count()
+    assert_same_rows(rows_of_spark(store.monthly()), rows_of_spark(jobs.monthly_revenue(spark, root)))
+
+
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_stopped_publish(spark, scratch_dir, monkeypatch, moment):
     numbers = spark.range(5).toDF("n")
