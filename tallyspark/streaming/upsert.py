@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.operators.clean import parse_dates
 from tallyspark.operators.customers import identified
 from tallyspark.operators.dedup import keep_first_by_key
 from tallyspark.options import CurateOptions
@@ -83,7 +84,8 @@ class CuratedStore:
         self._schema: T.StructType | None = None
 
     def _annotate(self, records: DataFrame) -> DataFrame:
-        best = keep_first_by_key(records.where(F.col("transaction_id").isNotNull()))
+        known = records.where(F.col("transaction_id").isNotNull())
+        best = keep_first_by_key(parse_dates(known, options=self.options))
         return annotate_winners(best, self.catalogue, self.options)
 
     def _winner_schema(self, sample: DataFrame) -> T.StructType:
