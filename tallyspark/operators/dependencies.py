@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations, permutations
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,42 +31,65 @@ def _value(df: DataFrame, column: str) -> Column:
     return F.struct(as_number.alias("number"), text.cast("string").alias("text"))
 
 
-def _distinct(*columns: str) -> Column:
-    """About how many different values the columns have where all of them are known."""
-    known = reduce(and_, [F.col(c).isNotNull() for c in columns])
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(known, F.xxhash64(*columns)), SKETCH_SIZE))
+def _distinct(hashes: Column, known: Column) -> Column:
+    """About how many different hashes the known rows have."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(known, hashes), SKETCH_SIZE))
 
 
 def possible_rules(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
-    """Pairs of columns that may be rules, by one scan that counts distinct values.
+    """Pairs of columns that may be rules, by counts of distinct values.
 
     Each further value beside a determinant's first one is a row that breaks the rule.
-    A pair with more of them than a rule may have needs no exact count."""
-    counts = [_distinct(c).alias(c) for c in columns]
-    for a, b in combinations(sorted(columns), 2):
-        known = F.col(a).isNotNull() & F.col(b).isNotNull()
-        counts += [_distinct(a, b).alias(f"{a}/{b}"), F.count_if(known).alias(f"{a}/{b}/rows")]
-    found = df.agg(*counts).first()
+    A pair with more of them than a rule may have needs no exact count.  Pairs of columns
+    with few values can't have more, and need no sketch."""
+    pairs = list(combinations(sorted(columns), 2))
+    known = {(a, b): F.col(a).isNotNull() & F.col(b).isNotNull() for a, b in pairs}
+    found = df.agg(
+        *[_distinct(F.xxhash64(c), F.col(c).isNotNull()).alias(c) for c in columns],
+        *[F.count_if(both).alias("/".join(pair)) for pair, both in known.items()],
+    ).first()
+    most = {pair: (1 - CONFIDENCE) * found["/".join(pair)] for pair in pairs}
     off = SKETCH_MARGIN * SKETCH_ERROR
+    many = [(a, b) for a, b in pairs if found[a] * found[b] * (1 + off) ** 2 > most[a, b]]
+    together = {}
+    if many:
+        sketches = [_distinct(F.xxhash64(*pair), known[pair]).alias("/".join(pair)) for pair in many]
+        together = dict(zip(many, df.agg(*sketches).first()))
     possible = []
     for a, b in permutations(columns, 2):
-        name = "/".join(sorted((a, b)))
-        further = found[name] * (1 - off) - found[a] * (1 + off)
-        if found[f"{name}/rows"] and further <= (1 - CONFIDENCE) * found[f"{name}/rows"]:
+        pair = tuple(sorted((a, b)))
+        further = together.get(pair, 0) * (1 - off) - found[a] * (1 + off)
+        if most[pair] and further <= most[pair]:
             possible.append((a, b))
     return possible
 
 
-def _pairs(df: DataFrame, rules: Sequence[tuple[str, str]], *keep: str) -> DataFrame:
-    """One row per row and rule in which both columns are known."""
-    entries = [
-        F.when(
-            F.col(a).isNotNull() & F.col(b).isNotNull(),
-            F.struct(F.lit(a).alias("determinant"), F.lit(b).alias("dependent"), _value(df, a).alias("given"), _value(df, b).alias("value")),
-        )
-        for a, b in rules
-    ]
-    return df.select(*keep, F.explode(F.array_compact(F.array(*entries))).alias("pair")).select(*keep, "pair.*")
+def _pair_counts(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows for each rule and pair of values, where both columns are known.
+
+    Each pair of columns is counted by itself, for both directions at once, so that rows
+    are combined where they are read and only different pairs of values become entries."""
+    counted = []
+    for pair in sorted({tuple(sorted(rule)) for rule in rules}):
+        rows = df.select(*pair).na.drop().groupBy(*pair).agg(F.count("*").alias("rows"))
+        entries = [
+            F.struct(F.lit(a).alias("determinant"), F.lit(b).alias("dependent"), _value(df, a).alias("given"), _value(df, b).alias("value"))
+            for a, b in (pair, pair[::-1])
+            if (a, b) in rules
+        ]
+        counted.append(rows.select(F.inline(F.array(*entries)), "rows"))
+    return reduce(DataFrame.unionByName, counted)
+
+
+def _rows_with(df: DataFrame, key: str, rule: tuple[str, str], breaks: DataFrame) -> DataFrame:
+    """The rows of ``df`` that hold one of the pairs of values that break this rule."""
+    a, b = rule
+    # the text of a value gives back exactly that value
+    pairs = breaks.where((F.col("determinant") == a) & (F.col("dependent") == b)).withColumns(
+        {"_given": F.col("given").cast(df.schema[a].dataType), "_value": F.col("value").cast(df.schema[b].dataType)}
+    )
+    rows = df.select(F.col(key), F.col(a).alias("_given"), F.col(b).alias("_value"))
+    return rows.join(pairs, ["_given", "_value"]).select("determinant", "dependent", key, "given", "value", "expected")
 
 
 def column_rules(df: DataFrame, columns: Sequence[str], key: str) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +111,7 @@ def column_rules(df: DataFrame, columns: Sequence[str], key: str) -> tuple[DataF
     if not possible:
         return df.sparkSession.createDataFrame([], schema), df.sparkSession.createDataFrame([], breaks)
 
-    counts = stored(_pairs(df, possible).groupBy(*rule, "given", "value").agg(F.count("*").alias("rows")), "rule_counts")
+    counts = stored(_pair_counts(df, possible), "rule_counts")
     # the smallest struct has the most rows, then the smallest value
     best = F.min(F.struct((-F.col("rows")).alias("less"), "value"))
     given = stored(
@@ -122,10 +144,11 @@ def column_rules(df: DataFrame, columns: Sequence[str], key: str) -> tuple[DataF
     if not found:
         return rules, df.sparkSession.createDataFrame([], breaks)
     doubtful = given.where("kept < rows").select(*rule, "given", "expected")
-    broken = (
-        _pairs(df, found, key)
+    pairs = stored(
+        counts.join(rules.select(*rule), rule)
         .join(doubtful, [*rule, "given"])
         .where("value <> expected")
-        .select(*rule, key, F.col("given.text").alias("given"), F.col("value.text").alias("value"), F.col("expected.text").alias("expected"))
+        .select(*rule, F.col("given.text").alias("given"), F.col("value.text").alias("value"), F.col("expected.text").alias("expected")),
+        "rule_breaks",
     )
-    return rules, broken
+    return rules, reduce(DataFrame.unionByName, [_rows_with(df, key, one, pairs) for one in found])

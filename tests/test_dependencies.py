@@ -1,6 +1,6 @@
 """Column rules on rows made up for the test."""
 
-from tallyspark.operators.dependencies import column_rules
+from tallyspark.operators.dependencies import _pair_counts, column_rules
 
 SCHEMA = "id bigint, product bigint, category string, price double, shop string"
 
@@ -22,3 +22,12 @@ def test_ties_expect_the_smallest_number_and_empty_tables_have_no_rules(spark):
     assert got == {("product", 41, "20.0", "9.0"), ("price", 40, "20", "9")}
     rules, broken = column_rules(spark.createDataFrame([], SCHEMA), ["product", "category"], "id")
     assert rules.count() == broken.count() == 0
+
+
+def test_columns_with_few_values_are_counted_without_an_entry_for_each_row(spark):
+    rows = [(i, i % 3, f"c{i % 5}", None, None) for i in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plan = _pair_counts(df, [("product", "category"), ("category", "product")])
+    assert {(r.determinant, r.rows) for r in plan.collect()} == {("product", 200), ("category", 200)}
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Generate") < text.index("Aggregate")
