@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.options import CurateOptions
 from tallyspark.schema import FEED_COLUMNS, FEED_SCHEMA, REQUIRED_FEED_COLUMNS
+from tallyspark.session import small_tasks
 from tallyspark.sources.tables import conform
 from tallyspark.streaming.files import table_stream
 from tallyspark.streaming.upsert import CuratedStore
@@ -53,9 +54,11 @@ def run_curation_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    # a batch's files are divided among tasks before the store gets the batch
+    with small_tasks(records.sparkSession):
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
     return query
 
 
