@@ -68,6 +68,15 @@ def _unpack(content: bytes, *types: type) -> list[np.ndarray]:
     return columns
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order.  ``np.unique`` hashes integers, which takes many
+    times as long as sorting them when there are millions."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 class _Block:
     """The windows of a block of documents, which come in order of id."""
 
@@ -120,10 +129,14 @@ def _messages(rows: list[tuple]) -> pa.Table:
 
 class _Layout:
     """Sizes of the sketch and of the ranges (shards) that hashes are dealt into,
-    as powers of two."""
+    as powers of two.
+
+    Every block writes to every range.  From 128 ranges on, a range serves up to eight
+    blocks, so that large corpora are not cut into messages of a few windows each."""
 
     def __init__(self, volume: int, blocks: int):
-        self.shard_bits = max(1, (blocks - 1).bit_length())
+        bits = (blocks - 1).bit_length()
+        self.shard_bits = max(1, min(bits, 7), bits - 3)
         self.cell_bits = max(self.shard_bits + 1, (volume * CELLS_PER_WORD // 6 + 1).bit_length())
 
     def cells(self, windows: np.ndarray, row: int) -> np.ndarray:
@@ -146,7 +159,7 @@ def _sketch(layout: _Layout, length: int) -> Callable[[pa.Table], pa.Table]:
         block, number = _Block(table, length), table["block"][0].as_py()
         rows = []
         for row in range(SKETCH_ROWS):
-            cells = np.unique(layout.cells(block.windows, row))
+            cells = _distinct(layout.cells(block.windows, row))
             for shard, at, to in layout.ranges(cells, layout.cell_bits):
                 rows.append(((row << layout.shard_bits) + shard, number, _pack(cells[at:to])))
         return _messages(rows)
@@ -154,21 +167,20 @@ def _sketch(layout: _Layout, length: int) -> Callable[[pa.Table], pa.Table]:
     return sketch
 
 
-def _merge_sketches(table: pa.Table) -> pa.Table:
+def _merge_sketches(layout: _Layout) -> Callable[[pa.Table], pa.Table]:
     """Tell each block which of the cells that it sent are counted more than once."""
-    parts = [_unpack(content, np.uint64)[0] for content in table["content"].to_pylist()]
-    cells = np.concatenate(parts)
-    order = np.argsort(cells, kind="stable")
-    same = np.zeros(len(cells) + 1, bool)
-    same[1:-1] = cells[order][1:] == cells[order][:-1]
-    shared = np.empty(len(cells), bool)
-    shared[order] = same[1:] | same[:-1]
-    borders = np.cumsum([0] + [len(part) for part in parts])
-    answers = [
-        np.packbits(shared[at:to]).tobytes()
-        for at, to in zip(borders[:-1], borders[1:], strict=True)
-    ]
-    return table.set_column(2, "content", pa.array(answers, pa.binary()))
+    width = 1 << (layout.cell_bits - layout.shard_bits)
+
+    def merge(table: pa.Table) -> pa.Table:
+        contents = table["content"].to_pylist()
+        parts = [_unpack(content, np.uint64)[0] & np.uint64(width - 1) for content in contents]
+        counts = np.zeros(width, np.uint8)
+        for cells in parts:
+            counts[cells] = np.minimum(counts[cells] + 1, 2)
+        answers = [np.packbits(counts[cells] > 1).tobytes() for cells in parts]
+        return table.set_column(2, "content", pa.array(answers, pa.binary()))
+
+    return merge
 
 
 def _send_shared(layout: _Layout, length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -181,7 +193,7 @@ def _send_shared(layout: _Layout, length: int) -> Callable[[pa.Table, pa.Table],
         bits = dict(zip(answers["shard"].to_pylist(), answers["content"].to_pylist(), strict=True))
         chosen = np.arange(len(block.windows))
         for row in range(SKETCH_ROWS):
-            cells = np.unique(layout.cells(block.windows, row))
+            cells = _distinct(layout.cells(block.windows, row))
             shared = np.zeros(len(cells), bool)
             for shard, at, to in layout.ranges(cells, layout.cell_bits):
                 answer = np.frombuffer(bits[(row << layout.shard_bits) + shard], np.uint8)
@@ -278,7 +290,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     )
     own = blocks.groupBy("block")
     cells = own.applyInArrow(_sketch(layout, length), _MESSAGE)
-    shared = cells.groupBy("shard").applyInArrow(_merge_sketches, _MESSAGE)
+    shared = cells.groupBy("shard").applyInArrow(_merge_sketches(layout), _MESSAGE)
     windows = own.cogroup(shared.groupBy("block")).applyInArrow(_send_shared(layout, length), _MESSAGE)
     earlier = windows.groupBy("shard").applyInArrow(_find_earlier, _MESSAGE)
     return own.cogroup(earlier.groupBy("block")).applyInArrow(

@@ -7,6 +7,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -67,6 +68,33 @@ def test_passages(docs, texts, empty, monkeypatch):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def cpu_seconds(work):
+    """The least of three runs."""
+    seconds = []
+    for _ in range(3):
+        started = time.process_time()
+        work()
+        seconds.append(time.process_time() - started)
+    return min(seconds)
+
+
+def test_sketching_passages_costs_little_more_than_reading_them():
+    """A full block of made-up texts, each a row of random numbers."""
+    drawn = np.random.default_rng(5).integers(0, 100_000, (2_000, 600))
+    texts = [" ".join(map(str, line)) for line in drawn.tolist()]
+    table = pa.table({"block": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
+    sketch = passages._sketch(passages._Layout(100 * passages.BLOCK_BYTES, 100), 13)
+    assert cpu_seconds(lambda: sketch(table)) < 2.5 * cpu_seconds(lambda: passages._Block(table, 13))
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 100, 1_000, 6_000])
+def test_messages_between_blocks_stay_large(blocks):
+    layout = passages._Layout(blocks * passages.BLOCK_BYTES, blocks)
+    ranges = 1 << layout.shard_bits
+    assert passages.BLOCK_BYTES / ranges > 4_000  # bytes of text that a message stands for
+    assert blocks / ranges <= 8  # blocks' worth of windows that a range holds
+
+
 def test_near_duplicates(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(minhash, "TILE", 8)  # every larger key is dealt into tiles
     sets = []
